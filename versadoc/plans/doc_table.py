@@ -77,6 +77,16 @@ class DocumentTable:
             .parquet(self.path)
         )
 
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        try:
+            self.spark.read.parquet(self.path).schema
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return False
+            raise
+        return True
+
     def read(self) -> DataFrame:
         """All versions in the table."""
         return self.spark.read.parquet(self.path)
