@@ -121,3 +121,15 @@ def pairs_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
     merged.write.mode("overwrite").parquet(f"{folder}/store")
     return spark.read.parquet(f"{folder}/store")
+
+
+# Reference SQL (DuckDB dialect) stating what the functions above return.
+
+REQUESTED_COLLECTIONS_SQL = """
+SELECT DISTINCT feed_id, CASE WHEN collection IS NULL OR collection = '' THEN []::VARCHAR[] ELSE [collection] END AS collections
+FROM json_feed"""
+
+IDENTICAL_TEXT_GROUPS_SQL = """
+SELECT sha256(content) AS content_sha256, count(*) AS lines, min(feed_id) AS first_feed_id, min(received_at) AS first_received
+FROM (SELECT DISTINCT feed_id, content, received_at FROM json_feed)
+GROUP BY content HAVING count(*) >= 2"""

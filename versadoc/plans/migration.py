@@ -116,3 +116,22 @@ def save_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         target=f"{folder}/documents",
         load=f"credit_ratings:{tables_dir}",
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the checks above return.
+
+DUPLICATE_KEYS_SQL = """
+SELECT emp_id, count(*) AS rows,
+       count(DISTINCT (emp_id, first_name, last_name, email, dept_code, job_title, salary, hire_date, manager_id,
+                       is_active, phone, skills, home_address, notes, updated_at)) AS distinct_rows,
+       min(updated_at) AS first_updated, max(updated_at) AS last_updated
+FROM employee_view GROUP BY emp_id HAVING count(*) >= 2 OR emp_id IS NULL"""
+
+MIGRATION_OUTCOME_SQL = """
+SELECT 'written' AS status, count(DISTINCT emp_id) AS rows FROM employee_view
+UNION ALL SELECT 'rejected_null_key', count(*) FILTER (WHERE emp_id IS NULL) FROM employee_view
+UNION ALL SELECT 'duplicate_dropped', count(emp_id) - count(DISTINCT emp_id) FROM employee_view"""
+
+ROW_KEYS_SQL = "SELECT emp_id, CAST(emp_id AS VARCHAR) AS uri FROM employee_view"
+
+EMPLOYEE_ROWS_SQL = "SELECT * FROM employee_view"

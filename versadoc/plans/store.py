@@ -214,3 +214,154 @@ def document_validation_report(spark: SparkSession, tables_dir: str) -> DataFram
     current = snapshot.latest_versions(_versions(spark, tables_dir).select("uri", "version", "content"))
     feed = read_table(spark, tables_dir, "json_feed").select("feed_id", "content").dropDuplicates(["feed_id"])
     return documents.validation_report(current, feed)
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# what the functions above return with their default parameters.  Tests run
+# it over the same Parquet files and compare.
+
+def _current_sql(bound: str = "") -> str:
+    where = f"WHERE {bound}" if bound else ""
+    return f"SELECT * FROM doc_versions {where} QUALIFY row_number() OVER (PARTITION BY uri ORDER BY version DESC) = 1"
+
+
+def _placed_sql() -> str:
+    return f"""
+    SELECT c.uri, c.shard, l.host, c.content IS NOT NULL AS has_content,
+           CAST((row_number() OVER (PARTITION BY l.host, c.shard ORDER BY c.uri) - 1) // 20000 + 1 AS INTEGER) AS batch
+    FROM ({_current_sql()}) c LEFT JOIN forest_layout l ON c.shard = l.shard"""
+
+
+SNAPSHOT_AS_OF_SQL = f"""
+SELECT uri, version, collections, content, shard, written_at
+FROM ({_current_sql(f"version <= {PINNED_VERSION}")})"""
+
+SNAPSHOT_AT_TIME_SQL = """
+SELECT uri, version, written_at, collections FROM doc_versions
+WHERE written_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY uri ORDER BY version DESC) = 1"""
+
+COLLECTION_MEMBERS_SQL = f"""
+SELECT uri, version, collections, content, shard
+FROM ({_current_sql(f"version <= {PINNED_VERSION}")})
+WHERE list_contains(collections, '{DEFAULT_COLLECTION}')"""
+
+COLLECTION_MEMBER_URIS_SQL = f"""
+SELECT uri, version FROM ({_current_sql(f"version <= {PINNED_VERSION}")})
+WHERE list_contains(collections, '{DEFAULT_COLLECTION}')"""
+
+TAGGED_VERSIONS_SQL = """
+SELECT DISTINCT uri, version, collections, content, written_at FROM doc_versions
+WHERE list_contains(collections, 'drafts')"""
+
+COLLECTION_COUNT_SQL = f"""
+SELECT '{DEFAULT_COLLECTION}' AS collection, CAST({PINNED_VERSION} AS BIGINT) AS as_of, count(*) AS documents
+FROM ({_current_sql(f"version <= {PINNED_VERSION}")})
+WHERE list_contains(collections, '{DEFAULT_COLLECTION}')"""
+
+COUNTS_PER_COLLECTION_SQL = f"""
+SELECT collection, count(*) AS documents
+FROM (SELECT uri, unnest(list_distinct(collections)) AS collection
+      FROM ({_current_sql(f"version <= {PINNED_VERSION}")}))
+GROUP BY collection"""
+
+COLLECTION_PAIRS_SQL = f"""
+WITH tags AS (SELECT uri, unnest(list_distinct(collections)) AS t FROM ({_current_sql()}))
+SELECT a.t AS collection_a, b.t AS collection_b, count(*) AS documents
+FROM tags a JOIN tags b ON a.uri = b.uri AND a.t < b.t
+GROUP BY 1, 2"""
+
+DAILY_WRITES_SQL = """
+WITH w AS (SELECT DISTINCT uri, version, collections, written_at, coalesce(strlen(content), 0) AS bytes FROM doc_versions)
+SELECT CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS day, collection, count(*) AS writes, sum(bytes) AS content_bytes
+FROM (SELECT *, unnest(CASE WHEN len(collections) > 0 THEN list_distinct(collections) ELSE [''] END) AS collection FROM w)
+GROUP BY 1, 2"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH a AS (SELECT uri, max(version) AS v FROM doc_versions WHERE version <= {EARLIER_VERSION} GROUP BY uri),
+     b AS (SELECT uri, max(version) AS v FROM doc_versions WHERE version <= {PINNED_VERSION} GROUP BY uri)
+SELECT b.uri, a.v AS old_version, b.v AS new_version, CASE WHEN a.v IS NULL THEN 'added' ELSE 'changed' END AS change
+FROM b LEFT JOIN a ON a.uri = b.uri
+WHERE a.v IS NULL OR a.v <> b.v"""
+
+MEMBERSHIP_CHANGES_SQL = f"""
+WITH s1 AS ({_current_sql(f"version <= {EARLIER_VERSION}")}),
+     s2 AS ({_current_sql(f"version <= {PINNED_VERSION}")})
+SELECT s2.uri,
+       CASE WHEN list_contains(s2.collections, '{DEFAULT_COLLECTION}') THEN 'joined' ELSE 'left' END AS change,
+       s2.version AS version_at_v2
+FROM s2 LEFT JOIN s1 ON s1.uri = s2.uri
+WHERE list_contains(s2.collections, '{DEFAULT_COLLECTION}') <> coalesce(list_contains(s1.collections, '{DEFAULT_COLLECTION}'), false)"""
+
+CHANGED_SINCE_SQL = f"""
+SELECT uri, version, collections, content FROM ({_current_sql()}) WHERE version > {PINNED_VERSION}"""
+
+UPSERT_LATER_WRITES_SQL = f"""
+WITH cur AS ({_current_sql(f"version <= {PINNED_VERSION}")}),
+     inc AS ({_current_sql(f"version > {PINNED_VERSION}")})
+SELECT uri, version, collections, content, false AS changed FROM cur WHERE uri NOT IN (SELECT uri FROM inc)
+UNION ALL
+SELECT uri, version, collections, content, true AS changed FROM inc"""
+
+DIRECTORY_MEMBERS_SQL = f"""
+SELECT uri, version, collections FROM ({_current_sql("starts_with(uri, '/invoices/2026/03/')")})"""
+
+VERSION_HISTORY_SQL = """
+SELECT uri, count(DISTINCT version) AS versions, min(written_at) AS first_written, max(written_at) AS last_written,
+       max(version) AS latest_version, count(DISTINCT list_sort(list_distinct(collections))) > 1 AS collections_changed
+FROM doc_versions GROUP BY uri"""
+
+MOST_REWRITTEN_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY versions DESC, uri) AS INTEGER) AS rank, uri, versions
+FROM (SELECT uri, count(DISTINCT version) AS versions FROM doc_versions GROUP BY uri)
+ORDER BY versions DESC, uri LIMIT 10"""
+
+SHARD_BALANCE_SQL = f"""
+WITH per AS (SELECT shard, count(*) AS documents, sum(coalesce(strlen(content), 0)) AS content_bytes
+             FROM ({_current_sql()}) GROUP BY shard),
+     m AS (SELECT coalesce(per.shard, l.shard) AS shard, l.host, l.enabled,
+                  coalesce(per.documents, 0) AS documents, coalesce(per.content_bytes, 0) AS content_bytes
+           FROM per FULL OUTER JOIN forest_layout l ON per.shard = l.shard)
+SELECT shard, host, enabled, documents, content_bytes, documents / sum(documents) OVER () AS share FROM m"""
+
+UNPLACED_DOCUMENTS_SQL = f"""
+SELECT uri, shard, version FROM ({_current_sql()})
+WHERE shard NOT IN (SELECT shard FROM forest_layout WHERE enabled)"""
+
+BATCH_MANIFEST_SQL = f"""
+SELECT host, shard, batch, count(*) AS uri_count, min(uri) AS first_uri, max(uri) AS last_uri
+FROM ({_placed_sql()}) GROUP BY host, shard, batch"""
+
+SHARD_TURNS_SQL = f"""
+SELECT host, shard, batch, row_number() OVER (PARTITION BY host ORDER BY batch, shard) AS host_pos
+FROM (SELECT DISTINCT host, shard, batch FROM ({_placed_sql()}))"""
+
+HOST_TURNS_SQL = f"""
+SELECT host, shard, batch, host_pos, row_number() OVER (ORDER BY host_pos, host NULLS LAST) AS global_pos
+FROM ({SHARD_TURNS_SQL})"""
+
+BATCH_COUNTS_SQL = f"""
+SELECT host, shard, batch, count(*) AS listed, count(*) FILTER (WHERE has_content) AS fetched
+FROM ({_placed_sql()}) GROUP BY host, shard, batch"""
+
+FETCHED_DOCUMENTS_SQL = f"""
+SELECT uri, version, collections, content FROM ({_current_sql()})
+WHERE uri IN (SELECT uri FROM uri_lookups)"""
+
+UNKNOWN_URIS_SQL = """
+SELECT uri, count(*) AS requests FROM uri_lookups
+WHERE uri NOT IN (SELECT uri FROM doc_versions) GROUP BY uri"""
+
+LOOKUP_HITS_SQL = """
+SELECT client, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE uri IN (SELECT uri FROM doc_versions)) AS hits,
+       count(*) FILTER (WHERE uri NOT IN (SELECT uri FROM doc_versions)) AS misses
+FROM uri_lookups GROUP BY 1, 2"""
+
+LOOKUP_AS_OF_SQL = """
+SELECT r.request_id, r.uri, r.as_of_version, d.version, d.content
+FROM uri_lookups r
+LEFT JOIN LATERAL (
+    SELECT version, content FROM doc_versions d
+    WHERE d.uri = r.uri AND (r.as_of_version IS NULL OR d.version <= r.as_of_version)
+    ORDER BY version DESC LIMIT 1) d ON true"""

@@ -216,3 +216,22 @@ def run_fetch_lookup(spark: SparkSession, tables_dir: str, folder: str, max_file
 def streaming_fetch_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer streamed URI lookups against the latest document table."""
     return run_fetch_lookup(spark, tables_dir, job_folder(spark, "stream_fetch_lookup", tables_dir))
+
+
+# Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
+
+LATEST_DOCUMENTS_SQL = """
+SELECT uri, version, collections, content, shard, written_at FROM doc_versions
+QUALIFY row_number() OVER (PARTITION BY uri ORDER BY version DESC) = 1"""
+
+HOURLY_TAG_WRITES_SQL = """
+SELECT window_start, collection, count(*) AS writes
+FROM (SELECT date_trunc('hour', written_at AT TIME ZONE 'UTC') AS window_start, unnest(list_distinct(collections)) AS collection
+      FROM (SELECT DISTINCT uri, version, written_at, collections FROM doc_versions))
+GROUP BY 1, 2"""
+
+LOOKUP_ANSWERS_SQL = """
+SELECT r.request_id, r.uri, c.version IS NOT NULL AS found, c.version, c.content
+FROM uri_lookups r
+LEFT JOIN (SELECT uri, version, content FROM doc_versions
+           QUALIFY row_number() OVER (PARTITION BY uri ORDER BY version DESC) = 1) c ON c.uri = r.uri"""
