@@ -7,6 +7,12 @@ would serialise the job.  Both operators here range-partition on the group
 the order-dependent step inside each range partition, and stitch neighbouring
 partitions together with a table that has at most one row per partition and
 group.
+
+Range bounds come from sampling, and a sample drawn twice can differ, so the
+range-partitioned rows are checkpointed with their partition number as a
+column before any step reads them.  Every later step then agrees on which
+rows share a partition, including after an executor is lost.  The checkpoint
+folder is the session's (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from versadoc.session import shared_folder
+
 _PID = "_range_part"
 _MAX_LONG = (1 << 63) - 1
 
@@ -24,6 +32,13 @@ def _sort_columns(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _range_split(df: DataFrame, sort_cols: list[Column], num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on ``sort_cols`` with their partition number in column ``_range_part``, fixed once."""
+    shared_folder(df.sparkSession)
+    args = [num_partitions] if num_partitions else []
+    return df.repartitionByRange(*args, *sort_cols).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def ordinal(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -40,8 +55,7 @@ def ordinal(
     """
     within = list(within)
     sort_cols = [*_sort_columns(within), *_sort_columns(order_by)]
-    args = [num_partitions] if num_partitions else []
-    ranged = df.repartitionByRange(*args, *sort_cols).withColumn(_PID, F.spark_partition_id())
+    ranged = _range_split(df, sort_cols, num_partitions)
 
     local_window = Window.partitionBy(_PID, *within).orderBy(*_sort_columns(order_by))
     numbered = ranged.withColumn("_local", F.row_number().over(local_window))
@@ -92,8 +106,7 @@ def asof_merge(
     )
     # A version equal to the requested one is visible to it: versions sort first.
     order = [F.col("_k"), F.col("_t"), F.col("_kind")]
-    args = [num_partitions] if num_partitions else []
-    merged = asks.unionByName(marks).repartitionByRange(*args, *order).withColumn(_PID, F.spark_partition_id())
+    merged = _range_split(asks.unionByName(marks), order, num_partitions)
 
     run = Window.partitionBy(_PID, "_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     local = merged.withColumn("_seen", F.last("_v", ignorenulls=True).over(run)).where(F.col("_kind") == 1)
