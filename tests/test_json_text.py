@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from versadoc.functions.json_text import json_paths, json_reason, kind, parsed, paths_of, reason_of, string_member
+from versadoc.functions.json_text import json_paths, json_reason, kind, object_paths, parsed, paths_of, reason_of, string_member
 
 BOM = "\ufeff"
 
@@ -61,12 +61,16 @@ def test_paths_and_types():
         ]
     )
     assert paths_of("[1, [2]]") == [("[]", "array"), ("[]", "number"), ("[][]", "number")]
+    assert paths_of("[1]", objects_only=True) is None
+    assert paths_of('{"a":1} x') is None and paths_of('{"a":1,"a":2}') is None and paths_of(None) is None
 
 
 def test_paths_udf(spark):
     df = spark.createDataFrame([('{"a":{"b":[true]}}',)], "content string")
     got = df.select(F.explode(json_paths("content")).alias("p")).select("p.path", "p.json_type").collect()
     assert sorted(tuple(r) for r in got) == [("a", "object"), ("a.b", "array"), ("a.b[]", "boolean")]
+    mixed = spark.createDataFrame([("[1]",), ("{bad",), ('{"k":"v"}',)], "content string")
+    assert [r[0] for r in mixed.select(object_paths("content")).collect()] == [None, None, [("k", "string")]]
 
 
 def test_string_member_does_not_stringify_numbers(spark):

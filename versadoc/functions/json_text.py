@@ -35,7 +35,9 @@ REASONS = ("null", "blank", "syntax", "trailing", "duplicate_key", "not_containe
 def strip_padding(text: Column | str) -> Column:
     """The text without surrounding JSON white space and one leading byte-order mark."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(col, "^[ \\t\\n\\r]*\\x{FEFF}?[ \\t\\n\\r]*|[ \\t\\n\\r]+$", "")
+    white = F.lit(_WS)
+    trimmed = F.trim(col, white)
+    return F.when(trimmed.startswith(F.lit(_BOM)), F.ltrim(F.substr(trimmed, F.lit(2)), white)).otherwise(trimmed)
 
 
 def _strip(text: str) -> str:
@@ -121,26 +123,39 @@ def _kind(value) -> str:
     return "number"
 
 
-def paths_of(text: str | None) -> list[tuple[str, str]]:
-    """Distinct (path, JSON type) pairs below the root of a valid document; [] otherwise."""
-    if text is None:
-        return []
-    try:
-        root = json.loads(_strip(text))
-    except (ValueError, RecursionError):
-        return []
+def paths_of(text: str | None, objects_only: bool = False) -> list[tuple[str, str]] | None:
+    """Distinct (path, JSON type) pairs below the root of a valid document, None for an invalid one.
+
+    With ``objects_only``, a valid array document also gives None.
+    """
+    checker = _Checker()
+    if checker.reason(text) != "ok":
+        return None
+    body = _strip(text)
+    if objects_only and not body.startswith("{"):
+        return None
     found: set = set()
-    _walk(root, "", found)
+    _walk(json.loads(body), "", found)
     return sorted(found)
 
 
 PATH_TYPE = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("json_type", T.StringType())]))
 
 
+def _as_records(pairs):
+    return None if pairs is None else [{"path": p, "json_type": k} for p, k in pairs]
+
+
 @F.pandas_udf(PATH_TYPE)
 def json_paths(texts: pd.Series) -> pd.Series:
-    """Distinct member paths (``a.b``, ``lines[].qty``) and their JSON types in each document."""
-    return pd.Series([[{"path": p, "json_type": k} for p, k in paths_of(t)] for t in texts], index=texts.index, dtype=object)
+    """Distinct member paths (``a.b``, ``lines[].qty``) and JSON types per document; null when invalid."""
+    return pd.Series([_as_records(paths_of(t)) for t in texts], index=texts.index, dtype=object)
+
+
+@F.pandas_udf(PATH_TYPE)
+def object_paths(texts: pd.Series) -> pd.Series:
+    """As :func:`json_paths`, but null unless the document is a valid JSON object."""
+    return pd.Series([_as_records(paths_of(t, objects_only=True)) for t in texts], index=texts.index, dtype=object)
 
 
 def parsed(text: Column | str) -> Column:
@@ -167,7 +182,11 @@ def member(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
+def as_string(value: Column) -> Column:
+    """A variant value's text when it is a JSON string, else null (numbers are not turned into text)."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def string_member(doc: Column, path: str) -> Column:
-    """Member at ``path`` when it is a JSON string, else null (numbers are not turned into text)."""
-    value = member(doc, path)
-    return F.when(kind(value) == "string", F.try_variant_get(doc, path, "string"))
+    """Member at ``path`` when it is a JSON string, else null."""
+    return as_string(member(doc, path))

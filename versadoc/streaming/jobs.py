@@ -113,8 +113,11 @@ def upsert_latest_batch(spark: SparkSession, target: str) -> Callable[[DataFrame
         newest = snapshot.latest_versions(batch.select(*LATEST_COLUMNS))
         held = _read_or_none(spark, target)
         if held is not None:
+            # Only the URIs of this batch matter; the semi-join keeps the rest out of the shuffle.
             held_versions = (
                 held.where(F.col("batch") != F.lit(batch_id))
+                .select("uri", "version")
+                .join(newest.select("uri"), "uri", "left_semi")
                 .groupBy("uri")
                 .agg(F.max("version").alias("_held"))
             )
