@@ -33,6 +33,8 @@ PAIRS = [
     (store.fetch_misses, store.UNKNOWN_URIS_SQL),
     (store.lookup_hit_summary, store.LOOKUP_HITS_SQL),
     (store.lookup_as_of, store.LOOKUP_AS_OF_SQL),
+    (store.near_miss_lookups, store.NEAR_MISSES_SQL),
+    (store.stale_reads_per_client, store.STALE_READS_SQL),
     (migration.duplicate_key_report, migration.DUPLICATE_KEYS_SQL),
     (migration.write_report, migration.MIGRATION_OUTCOME_SQL),
     (migration.row_keys, migration.ROW_KEYS_SQL),

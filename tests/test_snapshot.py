@@ -87,3 +87,12 @@ def test_snapshot_at_time(spark):
     df = spark.createDataFrame(rows, SCHEMA + ", ts string").withColumn("written_at", F.to_timestamp("ts")).drop("ts")
     got = snapshot.snapshot_at_time(df, "2026-01-15 00:00:00").collect()
     assert [(r.uri, r.version) for r in got] == [("/a", 1)]
+
+
+def test_near_miss_lookups_suggest_the_existing_uri(spark):
+    from versadoc.operators.lookups import near_misses
+
+    versions = spark.createDataFrame(HISTORY + [("/docs/x.json", 1, [], "x")], SCHEMA)
+    asked = spark.createDataFrame([("/DOCS/x.json",), ("/docs/x",), ("/docs/x.json/",), ("/docs/x.json",), ("/nothing",)], "uri string")
+    got = {r.uri: (r.requests, r.suggested_uri) for r in near_misses(asked, versions).collect()}
+    assert got == {"/DOCS/x.json": (1, "/docs/x.json"), "/docs/x": (1, "/docs/x.json"), "/docs/x.json/": (1, "/docs/x.json")}

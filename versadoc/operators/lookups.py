@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versadoc.functions.timeparts import utc_date
@@ -38,3 +38,41 @@ def resolve_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
     return matched.join(bodies, ["uri", "matched_version"], "left").select(
         "request_id", "uri", "as_of_version", F.col("matched_version").alias("version"), "content"
     )
+
+
+def lenient_key(uri: Column | str) -> Column:
+    """A forgiving form of a URI: trimmed, lower-cased, trailing slashes removed, ``.json`` ensured."""
+    col = F.col(uri) if isinstance(uri, str) else uri
+    base = F.regexp_replace(F.lower(F.trim(col)), "/+$", "")
+    return F.when(base.endswith(".json"), base).otherwise(F.concat(base, F.lit(".json")))
+
+
+def near_misses(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Requested URIs that name no document but match one under :func:`lenient_key`.
+
+    Each miss gets the request count and the smallest existing URI with the
+    same lenient form.  Both sides are reduced to one row per key before the
+    join, so no key is paired with more than one candidate.
+    """
+    known = versions.select("uri").distinct()
+    asked = requests.groupBy("uri").agg(F.count(F.lit(1)).alias("requests"))
+    misses = asked.join(known, "uri", "left_anti").withColumn("_key", lenient_key("uri"))
+    candidates = known.groupBy(lenient_key("uri").alias("_key")).agg(F.min("uri").alias("suggested_uri"))
+    return misses.join(candidates, "_key", "inner").select("uri", "requests", "suggested_uri")
+
+
+def stale_reads(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per client and UTC day: requests, those resolved to some version, and those resolved to a
+    version older than the document's newest one."""
+    resolved = resolve_as_of(requests, versions).select("request_id", "uri", "version")
+    newest = versions.groupBy("uri").agg(F.max("version").alias("_newest"))
+    marked = (
+        requests.select("request_id", "client", "requested_at")
+        .join(resolved, "request_id", "inner")
+        .join(newest, "uri", "left")
+    )
+    return marked.groupBy("client", utc_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("version").alias("resolved"),
+        F.count(F.when(F.col("version") < F.col("_newest"), 1)).alias("stale"),
+    )

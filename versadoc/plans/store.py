@@ -184,6 +184,16 @@ def lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.resolve_as_of(read_table(spark, tables_dir, "uri_lookups"), _versions(spark, tables_dir))
 
 
+def near_miss_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed lookups that match an existing URI after trimming, case-folding or suffix repair."""
+    return lookups.near_misses(read_table(spark, tables_dir, "uri_lookups"), _versions(spark, tables_dir))
+
+
+def stale_reads_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and day, lookups answered with a version older than the document's newest."""
+    return lookups.stale_reads(read_table(spark, tables_dir, "uri_lookups"), _versions(spark, tables_dir))
+
+
 def parse_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity, root kind and type of each current document."""
     return documents.parse_documents(_versions(spark, tables_dir))
@@ -365,3 +375,23 @@ LEFT JOIN LATERAL (
     SELECT version, content FROM doc_versions d
     WHERE d.uri = r.uri AND (r.as_of_version IS NULL OR d.version <= r.as_of_version)
     ORDER BY version DESC LIMIT 1) d ON true"""
+
+NEAR_MISSES_SQL = """
+WITH known AS (SELECT DISTINCT uri FROM doc_versions),
+     keyed AS (SELECT uri, regexp_replace(lower(trim(uri)), '/+$', '') AS b FROM known),
+     cand AS (SELECT CASE WHEN suffix(b, '.json') THEN b ELSE b || '.json' END AS k, min(uri) AS suggested_uri FROM keyed GROUP BY 1),
+     asked AS (SELECT uri, count(*) AS requests FROM uri_lookups WHERE uri NOT IN (SELECT uri FROM known) GROUP BY uri),
+     akeyed AS (SELECT uri, requests, regexp_replace(lower(trim(uri)), '/+$', '') AS b FROM asked)
+SELECT a.uri, a.requests, c.suggested_uri
+FROM akeyed a JOIN cand c ON c.k = CASE WHEN suffix(a.b, '.json') THEN a.b ELSE a.b || '.json' END"""
+
+STALE_READS_SQL = """
+WITH r AS (
+    SELECT l.request_id, l.client, l.requested_at, l.uri,
+           (SELECT max(d.version) FROM doc_versions d
+            WHERE d.uri = l.uri AND (l.as_of_version IS NULL OR d.version <= l.as_of_version)) AS version,
+           (SELECT max(d.version) FROM doc_versions d WHERE d.uri = l.uri) AS newest
+    FROM uri_lookups l)
+SELECT client, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
+       count(version) AS resolved, count(*) FILTER (WHERE version < newest) AS stale
+FROM r GROUP BY 1, 2"""
