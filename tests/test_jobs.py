@@ -98,3 +98,25 @@ def test_pinned_snapshot_ignores_later_appends(spark, tmp_path):
     spark.createDataFrame([("/a", 7, "later"), ("/c", 8, "new")], "uri string, version long, content string").write.mode("append").parquet(path)
     assert sorted(pinned.collect()) == before
     assert sorted(export.pinned_snapshot(spark, path, as_of=2).collect()) == before
+
+
+def test_save_json_texts_keeps_equal_texts_apart(spark, tmp_path):
+    texts = spark.createDataFrame([(1, '{"a":1}'), (2, '{"a":1}'), (3, '{"a":1}'), (4, "[1] [2]")], "n long, content string")
+    saved = feeds.save_json_texts(spark, texts, "n", str(tmp_path / "docs"), "texts", str(tmp_path / "q"), collection="raw")
+    rows = saved.collect()
+    assert sorted(r.feed_id for r in rows) == [1, 2, 3] and len({r.uri for r in rows}) == 3
+    assert all(r.collections == ["raw"] for r in rows)
+
+
+def test_jdbc_to_documents(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    url = "jdbc:derby:memory:versadoc_jobs_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(1, "a", ["x"]), (2, None, None), (None, "c", [])], "id long, name string, tags array<string>")
+    rows.select("id", "name", F.to_json("tags").alias("tags")).write.mode("overwrite").jdbc(url, "PEOPLE", properties=props)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("tags", T.ArrayType(T.StringType()))])
+    target = str(tmp_path / "docs")
+    docs = {r.uri: json.loads(r.content) for r in migration.jdbc_to_documents(spark, url, "PEOPLE", "id", schema, target, collection="people", slices=2, properties=props).collect()}
+    assert docs == {"1": {"id": "1", "name": "a", "tags": "[x]"}, "2": {"id": "2", "name": "", "tags": ""}}
+    assert spark.read.parquet(target + "_rejects").count() == 1

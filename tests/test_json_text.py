@@ -80,3 +80,20 @@ def test_string_member_does_not_stringify_numbers(spark):
     assert got == ["invoice", None, "x", None]
     kinds = [r[0] for r in df.select(kind(doc)).collect()]
     assert kinds == ["object", "object", "object", "array"]
+
+
+def test_typed_rows_and_predicates(spark):
+    from versadoc.operators.documents import matching_documents, typed_rows
+
+    versions = spark.createDataFrame(
+        [
+            ("/1", 1, ["inv"], '{"type":"invoice","amount":5,"status":"open"}'),
+            ("/2", 1, ["inv"], '{"type":"invoice","amount":"x","status":"open"} junk'),
+            ("/3", 1, ["inv"], '{"type":"note","amount":7,"status":"open"}'),
+        ],
+        "uri string, version long, collections array<string>, content string",
+    )
+    rows = typed_rows(versions, "amount long, status string", doc_type="invoice").collect()
+    assert [(r.uri, r.amount, r.status) for r in rows] == [("/1", 5, "open")]
+    big = matching_documents(versions, "inv", {"status": "open"}, where=lambda d: F.try_variant_get(d, "$.amount", "int") > 6)
+    assert [r.uri for r in big.collect()] == ["/3"]

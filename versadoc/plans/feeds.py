@@ -41,6 +41,26 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.duplicate_content(lines)
 
 
+def save_json_texts(
+    spark: SparkSession, texts: DataFrame, id_col: str, target: str, load: str, quarantine: str, collection: str | None = None
+) -> DataFrame:
+    """Save a column ``content`` of JSON texts as documents under minted URIs, tagged ``collection``.
+
+    ``id_col`` (a long) identifies each text, so equal texts stay separate
+    documents and a rerun mints the same URIs.  Texts are stored unchanged;
+    invalid ones are quarantined.
+    """
+    lines = texts.select(F.col(id_col).cast("long").alias("feed_id"), "content")
+    shaped = lines.select(
+        "feed_id",
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.lit(collection).cast("string").alias("collection"),
+        "content",
+    )
+    return load_lines(spark, shaped, target, load, quarantine)
+
+
 def load_lines(spark: SparkSession, feed: DataFrame, target: str, load: str, quarantine: str, report: str | None = None) -> DataFrame:
     """Load valid feed lines as new documents of one version of ``target``; return that version's documents.
 

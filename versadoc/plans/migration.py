@@ -8,6 +8,7 @@ are the checks and encodings the migration is built from.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from versadoc.functions.encode import row_key, string_valued_json, typed_json
 from versadoc.operators import migration
 from versadoc.plans.doc_table import DocumentTable
 from versadoc.session import shared_folder
+from versadoc.sources.jdbc import read_by_key_ranges
 from versadoc.sources.tables import read_table
 
 EMPLOYEE_KEY = "emp_id"
@@ -69,6 +71,7 @@ def migrate_rows(
     newest: str | None = None,
     rejects: str | None = None,
     report: str | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Append ``rows`` to the document table at ``target`` as one new version; return the written documents.
 
@@ -76,8 +79,11 @@ def migrate_rows(
     by ``newest`` wins, ties to the greatest content.  ``report`` receives the
     written / rejected / duplicate counts.  Rerunning the same ``load`` reuses
     its version and replaces that version's documents, so a rerun after a
-    stop leaves each document exactly once.
+    stop leaves each document exactly once.  ``transform``, if given, reshapes
+    the rows before anything else (``rows.transform(transform)``).
     """
+    if transform is not None:
+        rows = rows.transform(transform)
     table = DocumentTable(spark, target)
     version = table.version_for(load)
     if rejects:
@@ -90,6 +96,39 @@ def migrate_rows(
     return table.read_version(version).select("uri", "version", "collections", "content")
 
 
+def jdbc_to_documents(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    key: str,
+    schema,
+    target: str,
+    collection: str | None = None,
+    newest: str | None = None,
+    slices: int = 8,
+    properties: dict[str, str] | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Migrate a relational table read over JDBC (in key ranges) into the document table at ``target``.
+
+    Rejects and the report are kept beside the target; the load is named by
+    URL and table, so rerunning it replaces its own version.
+    """
+    rows = read_by_key_ranges(spark, url, table, key, schema, slices=slices, properties=properties)
+    return migrate_rows(
+        spark,
+        rows,
+        key,
+        target=target,
+        load=f"jdbc:{url}:{table}:{collection}",
+        collection=collection,
+        newest=newest,
+        rejects=f"{target}_rejects",
+        report=f"{target}_report",
+        transform=transform,
+    )
+
+
 def relational_migration_job(spark: SparkSession, tables_dir: str, collection: str = EMPLOYEE_TAG) -> DataFrame:
     """Migrate the employee view into a document table, tagged, with rejects and a report."""
     folder = job_folder(spark, "relational_migration", tables_dir)
