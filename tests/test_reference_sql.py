@@ -62,3 +62,35 @@ def test_query_matches_reference_sql(spark, tables, query, sql):
 @pytest.mark.parametrize("query,sql", PAIRS[:12], ids=[q.__name__ for q, _ in PAIRS[:12]])
 def test_query_matches_reference_sql_on_small_tables(spark, small_tables, query, sql):
     assert difference(query(spark, small_tables), small_tables, sql) is None
+
+
+def test_distinct_uri_estimates_within_five_percent(spark, tables):
+    from tests.sqlcheck import duck
+
+    exact = dict(
+        duck(tables)
+        .execute("SELECT t, count(DISTINCT uri) FROM (SELECT uri, unnest(collections) AS t FROM doc_versions) GROUP BY t")
+        .fetchall()
+    )
+    got = {r.collection: r.uris_estimate for r in store.approx_distinct_uris_per_collection(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for tag, n in exact.items():
+        assert abs(got[tag] - n) <= 0.05 * n
+
+
+def test_size_quantiles_within_rank_tolerance(spark, tables):
+    from tests.sqlcheck import duck
+
+    sql = """
+    WITH cur AS (SELECT * FROM doc_versions QUALIFY row_number() OVER (PARTITION BY uri ORDER BY version DESC) = 1)
+    SELECT t, list(length(content)) FROM (SELECT content, unnest(list_distinct(collections)) AS t FROM cur WHERE content IS NOT NULL)
+    GROUP BY t"""
+    sizes = {t: sorted(v) for t, v in duck(tables).execute(sql).fetchall()}
+    got = {r.collection: r for r in store.approx_content_size_quantiles(spark, tables).collect()}
+    assert set(got) == set(sizes)
+    for tag, values in sizes.items():
+        n = len(values)
+        assert got[tag].documents == n
+        for q, value in ((0.5, got[tag].p50), (0.9, got[tag].p90), (0.99, got[tag].p99)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1

@@ -24,11 +24,11 @@ DEFAULT_BATCH_SIZE = 20_000
 
 def current_placement(versions: DataFrame, layout: DataFrame, with_content: bool = False) -> DataFrame:
     """Current URIs with shard and host (null when the shard is not in the layout)."""
-    cols = ["uri", "version", "shard"] + (["content"] if with_content else [])
-    current = latest_versions(versions.select(*cols))
+    cols = [F.col("uri"), F.col("version"), F.col("shard")]
     if with_content:
-        current = current.withColumn("has_content", F.col("content").isNotNull()).drop("content")
-    return with_host(current, layout)
+        # Only whether a body exists travels through the shuffle, not the body.
+        cols.append(F.col("content").isNotNull().alias("has_content"))
+    return with_host(latest_versions(versions.select(*cols)), layout)
 
 
 def assign_batches(placed: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

@@ -27,10 +27,12 @@ def with_host(current: DataFrame, layout: DataFrame) -> DataFrame:
 
 def shard_balance(versions: DataFrame, layout: DataFrame) -> DataFrame:
     """Current documents, content bytes and share per shard, listed shards with no documents included."""
-    current = latest_versions(versions.select("uri", "version", "shard", "content"))
+    # Byte lengths are computed before the window, so the shuffle carries numbers, not bodies.
+    keyed = versions.select("uri", "version", "shard", F.coalesce(F.octet_length("content"), F.lit(0)).alias("bytes"))
+    current = latest_versions(keyed)
     per_shard = current.groupBy("shard").agg(
         F.count(F.lit(1)).alias("documents"),
-        F.sum(F.coalesce(F.octet_length("content"), F.lit(0))).cast("long").alias("content_bytes"),
+        F.sum("bytes").cast("long").alias("content_bytes"),
     )
     listed = layout.select("shard", "host", "enabled")
     merged = per_shard.join(listed, "shard", "full_outer").select(
