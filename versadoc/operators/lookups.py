@@ -10,13 +10,18 @@ from versadoc.operators.ordered import asof_merge
 
 
 def hit_summary(requests: DataFrame, versions: DataFrame) -> DataFrame:
-    """Requests, hits and misses per client and UTC day; a hit names a URI present at any version."""
-    known = versions.select("uri").distinct().withColumn("_hit", F.lit(1))
-    marked = requests.join(known, "uri", "left")
+    """Requests, hits and misses per client and UTC day; a hit names a URI present at any version.
+
+    Requests are first counted per (client, day, uri), so a URI asked for
+    millions of times reaches the join as a handful of rows.
+    """
+    known = versions.select("uri").distinct().withColumn("_hit", F.lit(True))
+    asked = requests.groupBy("client", utc_date("requested_at").alias("day"), "uri").agg(F.count(F.lit(1)).alias("_n"))
+    marked = asked.join(known, "uri", "left")
     return (
-        marked.groupBy("client", utc_date("requested_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count("_hit").alias("hits"))
-        .withColumn("misses", F.col("requests") - F.col("hits"))
+        marked.groupBy("client", "day")
+        .agg(F.sum("_n").alias("requests"), F.sum(F.when(F.col("_hit"), F.col("_n")).otherwise(0)).alias("hits"))
+        .select("client", "day", F.col("requests").cast("long"), F.col("hits").cast("long"), (F.col("requests") - F.col("hits")).cast("long").alias("misses"))
     )
 
 
@@ -66,13 +71,16 @@ def stale_reads(requests: DataFrame, versions: DataFrame) -> DataFrame:
     version older than the document's newest one."""
     resolved = resolve_as_of(requests, versions).select("request_id", "uri", "version")
     newest = versions.groupBy("uri").agg(F.max("version").alias("_newest"))
-    marked = (
-        requests.select("request_id", "client", "requested_at")
+    # Counted per (client, day, uri, version) before meeting the per-URI newest version.
+    asked = (
+        requests.select("request_id", "client", utc_date("requested_at").alias("day"))
         .join(resolved, "request_id", "inner")
-        .join(newest, "uri", "left")
+        .groupBy("client", "day", "uri", "version")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return marked.groupBy("client", utc_date("requested_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("version").alias("resolved"),
-        F.count(F.when(F.col("version") < F.col("_newest"), 1)).alias("stale"),
+    marked = asked.join(newest, "uri", "left")
+    return marked.groupBy("client", "day").agg(
+        F.sum("_n").cast("long").alias("requests"),
+        F.sum(F.when(F.col("version").isNotNull(), F.col("_n")).otherwise(0)).cast("long").alias("resolved"),
+        F.sum(F.when(F.col("version") < F.col("_newest"), F.col("_n")).otherwise(0)).cast("long").alias("stale"),
     )

@@ -8,6 +8,7 @@ input from where the checkpoint left off.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,18 +201,35 @@ def answer_lookups(requests: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def current_lookup_table(spark: SparkSession, versions: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+    """Write the current documents bucketed and sorted by URI at ``path`` and return them as a table.
+
+    A join on ``uri`` against a bucketed table shuffles only the other side,
+    so each micro-batch moves its own requests, never the store.
+    """
+    name = "versadoc_current_" + hashlib.sha256(path.encode("utf-8")).hexdigest()[:12]
+    current = snapshot.latest_versions(versions.select("uri", "version", "content"))
+    (
+        current.write.mode("overwrite")
+        .bucketBy(buckets, "uri")
+        .sortBy("uri")
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def run_fetch_lookup(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer lookup requests as they stream in; the store's current documents are materialised once.
 
-    The current table is written before the stream starts, so micro-batches
-    join against stored files instead of recomputing the snapshot each time.
+    The current table is written bucketed by URI before the stream starts, so
+    micro-batches join against stored, pre-partitioned files instead of
+    recomputing or reshuffling the snapshot each time.
     """
     apply_recommended_conf(spark)
-    current_path = f"{folder}/current"
-    current = snapshot.latest_versions(read_versions(spark, tables_dir).select("uri", "version", "content"))
-    current.write.mode("overwrite").parquet(current_path)
+    current = current_lookup_table(spark, read_versions(spark, tables_dir), f"{folder}/current")
     requests = stream_table(spark, tables_dir, "uri_lookups", max_files_per_trigger).select("request_id", "uri")
-    answers = answer_lookups(requests, spark.read.parquet(current_path))
+    answers = answer_lookups(requests, current)
     _drain(answers.writeStream.format("parquet").option("path", f"{folder}/answers"), f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/answers")
 
