@@ -83,3 +83,16 @@ def test_key_report_groups_null_keys(spark):
     df = spark.createDataFrame(rows, "emp_id long, v string, t string").withColumn("updated_at", F.to_timestamp("t")).drop("t")
     got = {r.emp_id: (r.rows, r.distinct_rows) for r in key_report(df, "emp_id").collect()}
     assert got == {1: (3, 2), None: (1, 1)}
+
+
+def test_timestamps_are_utc_whatever_the_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 4, 5, 6, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        plain = json.loads(df.select(string_valued_json(df).alias("c")).first().c)
+        typed = json.loads(df.select(typed_json(df).alias("c")).first().c)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert plain == {"ts": "2026-03-01 04:05:06"}
+    assert typed == {"ts": "2026-03-01T04:05:06.000000Z"}

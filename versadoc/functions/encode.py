@@ -9,8 +9,8 @@ Two encodings are offered:
   ``yyyy-MM-dd`` and timestamps as ISO-8601 UTC with six fraction digits.
 
 Both use ``to_json``, which escapes quotes, backslashes and control
-characters.  Timestamps are rendered in the session time zone, which the
-library's session sets to UTC.
+characters.  Timestamp columns are rendered in UTC whatever the session time
+zone is.
 """
 
 from __future__ import annotations
@@ -19,13 +19,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TYPED_JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def utc_wall_clock(col: Column) -> Column:
+    """A timestamp as the UTC wall-clock time (``timestamp_ntz``), independent of the session time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), col.cast("timestamp_ntz"))
+
+
+def _field(df: DataFrame, name: str) -> T.DataType:
+    return df.schema[name].dataType
 
 
 def row_key(col: str | Column) -> Column:
@@ -36,14 +47,25 @@ def row_key(col: str | Column) -> Column:
 def string_valued_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """JSON object of the given columns (all, in table order, by default) with every value a string."""
     names = list(columns or df.columns)
-    members = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in names]
+    members = []
+    for c in names:
+        value = F.col(f"`{c}`")
+        if isinstance(_field(df, c), T.TimestampType):
+            value = utc_wall_clock(value)
+        members.append(F.coalesce(value.cast("string"), F.lit("")).alias(c))
     return F.to_json(F.struct(*members))
 
 
 def typed_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """JSON object that keeps value types; null members are kept as null."""
     names = list(columns or df.columns)
-    return F.to_json(F.struct(*[F.col(f"`{c}`").alias(c) for c in names]), TYPED_JSON_OPTIONS)
+    members = []
+    for c in names:
+        value = F.col(f"`{c}`")
+        if isinstance(_field(df, c), T.TimestampType):
+            value = F.date_format(utc_wall_clock(value), ISO_UTC)
+        members.append(value.alias(c))
+    return F.to_json(F.struct(*members), TYPED_JSON_OPTIONS)
 
 
 def minted_uri(*parts: str | Column, prefix: str = "/loads/") -> Column:

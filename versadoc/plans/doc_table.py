@@ -14,7 +14,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versadoc.session import apply_recommended_conf
 
 LEDGER_SCHEMA = "load string, version long, recorded_at timestamp"
 #: Versions count 10-nanosecond steps since the Unix epoch, like the store's commit stamps.
@@ -68,7 +67,6 @@ class DocumentTable:
 
     def write_version(self, docs: DataFrame, version: int) -> None:
         """Write ``docs`` as version ``version``, replacing only that version's partition."""
-        apply_recommended_conf(self.spark)
         (
             docs.withColumn("version", F.lit(version).cast("long"))
             .write.mode("overwrite")

@@ -32,12 +32,6 @@ def build_session(master: str | None = None, app_name: str = "versadoc", **conf:
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime settings the writers rely on, on an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, RECOMMENDED_CONF[key])
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs keep tables, checkpoints and ledgers.
 

@@ -19,7 +19,6 @@ from versadoc.operators import feeds, snapshot
 from versadoc.operators.migration import keep_one_per_key
 from versadoc.plans.doc_table import DocumentTable
 from versadoc.plans.migration import job_folder
-from versadoc.session import apply_recommended_conf
 from versadoc.sources.streams import stream_table
 from versadoc.sources.tables import read_versions
 
@@ -65,7 +64,6 @@ def ingest_feed_batch(spark: SparkSession, target: str, quarantine: str) -> Call
     table = DocumentTable(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_recommended_conf(spark)
         version = table.version_for(f"batch-{batch_id}")
         checked = feeds.checked_lines(feeds.distinct_lines(batch)).persist()
         try:
@@ -110,7 +108,6 @@ def upsert_latest_batch(spark: SparkSession, target: str) -> Callable[[DataFrame
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_recommended_conf(spark)
         newest = snapshot.latest_versions(batch.select(*LATEST_COLUMNS))
         held = _read_or_none(spark, target)
         if held is not None:
@@ -226,7 +223,6 @@ def run_fetch_lookup(spark: SparkSession, tables_dir: str, folder: str, max_file
     micro-batches join against stored, pre-partitioned files instead of
     recomputing or reshuffling the snapshot each time.
     """
-    apply_recommended_conf(spark)
     current = current_lookup_table(spark, read_versions(spark, tables_dir), f"{folder}/current")
     requests = stream_table(spark, tables_dir, "uri_lookups", max_files_per_trigger).select("request_id", "uri")
     answers = answer_lookups(requests, current)
