@@ -40,6 +40,7 @@ PAIRS = [
     (migration.row_keys, migration.ROW_KEYS_SQL),
     (feeds.save_to_collection, feeds.REQUESTED_COLLECTIONS_SQL),
     (feeds.duplicate_content_groups, feeds.IDENTICAL_TEXT_GROUPS_SQL),
+    (feeds.feed_target_overlap, feeds.TARGET_OVERLAP_SQL),
     (credit.cast_features, credit.CAST_FEATURES_SQL),
     (credit.assemble_features, credit.ASSEMBLED_FEATURES_SQL),
     (credit.train_test_split, credit.SPLIT_ASSIGNMENT_SQL),

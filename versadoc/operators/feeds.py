@@ -42,3 +42,22 @@ def trimmed_uri(col: str = "uri"):
 def latest_per_uri(lines: DataFrame) -> DataFrame:
     """Per target URI the line received last, ties to the greatest ``feed_id``."""
     return keep_one_per_key(lines, "uri", [F.col("received_at").desc(), F.col("feed_id").desc()])
+
+
+def target_overlap(feed: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per drop file: distinct lines, lines naming a target URI, and how many of those name an
+    existing document (any version, after trimming) versus a new URI.
+
+    Lines are counted per (file, URI) before the join, so a URI named by many
+    lines reaches it as one row per file.
+    """
+    lines = distinct_lines(feed.select("feed_id", "source_file", "uri")).withColumn("uri", trimmed_uri("uri"))
+    per_target = lines.groupBy("source_file", "uri").agg(F.count(F.lit(1)).alias("_n"))
+    known = versions.select("uri").distinct().withColumn("_known", F.lit(True))
+    marked = per_target.join(known, "uri", "left")
+    return marked.groupBy("source_file").agg(
+        F.sum("_n").cast("long").alias("lines"),
+        F.sum(F.when(F.col("uri").isNotNull(), F.col("_n")).otherwise(0)).cast("long").alias("with_uri"),
+        F.sum(F.when(F.col("_known"), F.col("_n")).otherwise(0)).cast("long").alias("existing"),
+        F.sum(F.when(F.col("uri").isNotNull() & F.col("_known").isNull(), F.col("_n")).otherwise(0)).cast("long").alias("new_uris"),
+    )

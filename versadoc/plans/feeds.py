@@ -61,6 +61,11 @@ def save_json_texts(
     return load_lines(spark, shaped, target, load, quarantine)
 
 
+def feed_target_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop file, feed lines naming existing documents versus new URIs, before an upsert."""
+    return feeds.target_overlap(_feed(spark, tables_dir), read_versions(spark, tables_dir))
+
+
 def load_lines(spark: SparkSession, feed: DataFrame, target: str, load: str, quarantine: str, report: str | None = None) -> DataFrame:
     """Load valid feed lines as new documents of one version of ``target``; return that version's documents.
 
@@ -153,3 +158,14 @@ IDENTICAL_TEXT_GROUPS_SQL = """
 SELECT sha256(content) AS content_sha256, count(*) AS lines, min(feed_id) AS first_feed_id, min(received_at) AS first_received
 FROM (SELECT DISTINCT feed_id, content, received_at FROM json_feed)
 GROUP BY content HAVING count(*) >= 2"""
+
+TARGET_OVERLAP_SQL = """
+WITH lines AS (SELECT DISTINCT feed_id, source_file,
+                      CASE WHEN trim(uri, ' 	
+') <> '' THEN trim(uri, ' 	
+') END AS uri FROM json_feed),
+     known AS (SELECT DISTINCT uri FROM doc_versions)
+SELECT source_file, count(*) AS lines, count(l.uri) AS with_uri,
+       count(*) FILTER (WHERE l.uri IN (SELECT uri FROM known)) AS existing,
+       count(*) FILTER (WHERE l.uri IS NOT NULL AND l.uri NOT IN (SELECT uri FROM known)) AS new_uris
+FROM lines l GROUP BY source_file"""
