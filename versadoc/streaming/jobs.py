@@ -37,11 +37,6 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    table = DocumentTable(spark, path)
-    return table.read() if table.exists() else None
-
-
 def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -99,40 +94,33 @@ def streaming_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 LATEST_COLUMNS = ["uri", "version", "collections", "content", "shard", "written_at"]
 
 
-def upsert_latest_batch(spark: SparkSession, target: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: keep a row only when its version beats the one held for its URI.
+def newest_per_uri(log: DataFrame) -> DataFrame:
+    """Streaming aggregate: each URI's row with the greatest version seen so far.
 
-    The target holds winning rows partitioned by batch; the current document
-    of a URI is its greatest version there.  A replayed batch is compared
-    against the other batches only, then replaces its own partition.
+    Kept in Spark's state store, keyed by URI, so a micro-batch touches only
+    the state of its own URIs; a late row with a smaller version leaves the
+    held row unchanged.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = snapshot.latest_versions(batch.select(*LATEST_COLUMNS))
-        held = _read_or_none(spark, target)
-        if held is not None:
-            # Only the URIs of this batch matter; the semi-join keeps the rest out of the shuffle.
-            held_versions = (
-                held.where(F.col("batch") != F.lit(batch_id))
-                .select("uri", "version")
-                .join(newest.select("uri"), "uri", "left_semi")
-                .groupBy("uri")
-                .agg(F.max("version").alias("_held"))
-            )
-            newest = newest.join(held_versions, "uri", "left").where(
-                F.col("_held").isNull() | (F.col("version") > F.col("_held"))
-            ).drop("_held")
-        _write_batch_partition(newest, target, batch_id)
-
-    return handle
+    row = F.struct(*[F.col(c) for c in LATEST_COLUMNS])
+    return log.groupBy("uri").agg(F.max_by(row, F.col("version")).alias("row")).select("row.*")
 
 
 def run_latest_documents(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain each URI's current version from the write log stream; return the current documents."""
+    """Maintain each URI's current version from the write log stream; return the current documents.
+
+    Update mode emits the held row of every URI a micro-batch touched; each
+    batch's output is written as its own partition (replaced if the batch is
+    replayed), and the current document of a URI is its greatest version
+    there.
+    """
     log = stream_table(spark, tables_dir, "doc_versions", max_files_per_trigger)
-    _drain(log.writeStream.foreachBatch(upsert_latest_batch(spark, f"{folder}/latest")), f"{folder}/checkpoint")
-    held = spark.read.parquet(f"{folder}/latest")
-    return snapshot.latest_versions(held.select(*LATEST_COLUMNS))
+    sink = f"{folder}/latest"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch_partition(batch, sink, batch_id)
+
+    _drain(newest_per_uri(log).writeStream.outputMode("update").foreachBatch(handle), f"{folder}/checkpoint")
+    return snapshot.latest_versions(spark.read.parquet(sink).select(*LATEST_COLUMNS))
 
 
 def streaming_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
