@@ -73,3 +73,12 @@ def test_lookups_match_byte_equal_uris(spark, tmp_path):
     _append(spark, [(3, "/a ", None, "2026-01-03 00:00:00", "c")], lookups, f"{tables}/uri_lookups.parquet")
     got = {r.request_id: (r.found, r.version, r.content) for r in jobs.run_fetch_lookup(spark, tables, str(tmp_path / "job"), max_files_per_trigger=1).collect()}
     assert got == {1: (True, 2, "a2"), 2: (False, None, None), 3: (False, None, None)}
+
+
+def test_streamed_ingest_equals_the_batch_load(spark, small_tables):
+    from versadoc.plans import feeds
+
+    batch = feeds.json_load_job(spark, small_tables).drop("version")
+    streamed = jobs.streaming_json_ingest(spark, small_tables).drop("version")
+    assert batch.count() == streamed.count() > 0
+    assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0

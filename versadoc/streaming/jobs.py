@@ -50,24 +50,21 @@ def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def ingest_feed_batch(spark: SparkSession, target: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: quarantine invalid lines, load valid ones not loaded before.
+    """Micro-batch handler: quarantine invalid lines and load the valid ones as one version.
 
-    Each batch becomes one version of the document table at ``target`` (the
-    version is recorded per batch id, so a replayed batch rewrites the same
-    version), and a ``feed_id`` already loaded by an earlier batch is skipped.
+    The stream has already dropped every ``feed_id`` seen in an earlier batch.
+    Each batch's version is recorded per batch id, so a replayed batch
+    rewrites the same version instead of adding one.
     """
     table = DocumentTable(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = table.version_for(f"batch-{batch_id}")
-        checked = feeds.checked_lines(feeds.distinct_lines(batch)).persist()
+        checked = feeds.checked_lines(batch).persist()
         try:
             bad = checked.where(F.col("reason") != "ok").select("feed_id", "reason", "source_file", "line_no", "content")
             _write_batch_partition(bad, quarantine, batch_id)
             good = checked.where(F.col("reason") == "ok")
-            if table.exists():
-                done = table.read().where(F.col("version") != F.lit(version)).select("feed_id")
-                good = good.join(done, "feed_id", "left_anti")
             docs = feeds.with_collections(feeds.with_minted_uri(good)).select("feed_id", "uri", "collections", "content")
             table.write_version(docs, version)
         finally:
@@ -77,11 +74,18 @@ def ingest_feed_batch(spark: SparkSession, target: str, quarantine: str) -> Call
 
 
 def run_feed_ingest(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest ``json_feed`` as a stream into the document table under ``folder``; return all loaded documents."""
-    lines = stream_table(spark, tables_dir, "json_feed", max_files_per_trigger)
+    """Ingest ``json_feed`` as a stream into the document table under ``folder``; return all loaded documents.
+
+    Repeated lines are dropped by the stream itself (state keyed by
+    ``feed_id``), so a line repeated in a later batch is never loaded twice.
+    """
+    lines = stream_table(spark, tables_dir, "json_feed", max_files_per_trigger).dropDuplicates(["feed_id"])
     handler = ingest_feed_batch(spark, f"{folder}/documents", f"{folder}/quarantine")
     _drain(lines.writeStream.foreachBatch(handler), f"{folder}/checkpoint")
-    return DocumentTable(spark, f"{folder}/documents").read().select("feed_id", "uri", "version", "collections", "content")
+    table = DocumentTable(spark, f"{folder}/documents")
+    if not table.exists():
+        return spark.createDataFrame([], "feed_id long, uri string, version long, collections array<string>, content string")
+    return table.read().select("feed_id", "uri", "version", "collections", "content")
 
 
 def streaming_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
