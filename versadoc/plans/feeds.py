@@ -136,16 +136,20 @@ def merge_pairs(store_current: DataFrame, feed: DataFrame, version: int) -> tupl
 
 
 def pairs_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the feed's (URI, JSON) pairs into the latest store and write the merged store as a new table version."""
+    """Upsert the feed's (URI, JSON) pairs into the latest store and write the merged store as a new version.
+
+    Each run writes the merged store under its own ``store_version=<V>``
+    folder, with quarantined lines beside it, and returns what it wrote.
+    """
     folder = job_folder(spark, "pairs_upsert", tables_dir)
     versions = read_versions(spark, tables_dir)
     newest = versions.agg(F.max("version")).first()[0]
     version = max(clock_version(), (newest or 0) + 1)
     current = snapshot.latest_versions(versions.select("uri", "version", "collections", "content"))
     merged, quarantined = merge_pairs(current, _feed(spark, tables_dir), version)
-    quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    merged.write.mode("overwrite").parquet(f"{folder}/store")
-    return spark.read.parquet(f"{folder}/store")
+    quarantined.write.parquet(f"{folder}/quarantine/store_version={version}")
+    merged.write.parquet(f"{folder}/store/store_version={version}")
+    return spark.read.parquet(f"{folder}/store/store_version={version}")
 
 
 # Reference SQL (DuckDB dialect) stating what the functions above return.
@@ -162,8 +166,10 @@ GROUP BY content HAVING count(*) >= 2"""
 TARGET_OVERLAP_SQL = """
 WITH lines AS (SELECT DISTINCT feed_id, source_file,
                       CASE WHEN trim(uri, ' 	
-') <> '' THEN trim(uri, ' 	
-') END AS uri FROM json_feed),
+
+') <> '' THEN trim(uri, ' 	
+
+') END AS uri FROM json_feed),
      known AS (SELECT DISTINCT uri FROM doc_versions)
 SELECT source_file, count(*) AS lines, count(l.uri) AS with_uri,
        count(*) FILTER (WHERE l.uri IN (SELECT uri FROM known)) AS existing,
