@@ -85,10 +85,12 @@ def asof_merge(
 
     A null ``request_at`` means "latest".  ``request_id`` must identify a
     request row.  Adds column ``result`` (null when no version qualifies) and
-    keeps every request column.  The work is linear in
-    the input: requests and versions are merged in one sorted stream instead of
-    pairing each request with every version of its key, so a key with millions
-    of versions and requests costs no more than it weighs.
+    keeps every request column.
+
+    The work is linear in the input: requests and versions are merged in one
+    sorted stream instead of pairing each request with every version of its
+    key, so a key with millions of versions and requests costs no more than
+    it weighs.
     """
     marks = versions.select(
         F.col(key).alias("_k"),

@@ -37,6 +37,13 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The sink's rows, or an empty frame of ``schema`` when no batch has written any yet."""
+    if DocumentTable(spark, path).exists():
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], f"{schema}, batch long")
+
+
 def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -44,8 +51,6 @@ def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-
-
 # -- feed ingest --------------------------------------------------------------
 
 
@@ -124,7 +129,8 @@ def run_latest_documents(spark: SparkSession, tables_dir: str, folder: str, max_
         _write_batch_partition(batch, sink, batch_id)
 
     _drain(newest_per_uri(log).writeStream.outputMode("update").foreachBatch(handle), f"{folder}/checkpoint")
-    return snapshot.latest_versions(spark.read.parquet(sink).select(*LATEST_COLUMNS))
+    held = _read_sink(spark, sink, "uri string, version long, collections array<string>, content string, shard string, written_at timestamp")
+    return snapshot.latest_versions(held.select(*LATEST_COLUMNS))
 
 
 def streaming_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +169,7 @@ def run_hourly_counts(
         _write_batch_partition(batch, sink, batch_id)
 
     _drain(counts.writeStream.outputMode("update").foreachBatch(handle), f"{folder}/checkpoint")
-    latest = spark.read.parquet(sink)
+    latest = _read_sink(spark, sink, "window_start timestamp, collection string, writes long")
     return keep_one_per_key(
         latest.withColumn("_k", F.struct("window_start", "collection")), "_k", [F.col("batch").desc()]
     ).select("window_start", "collection", "writes")
