@@ -120,3 +120,10 @@ def test_jdbc_to_documents(spark, tmp_path):
     docs = {r.uri: json.loads(r.content) for r in migration.jdbc_to_documents(spark, url, "PEOPLE", "id", schema, target, collection="people", slices=2, properties=props).collect()}
     assert docs == {"1": {"id": "1", "name": "a", "tags": "[x]"}, "2": {"id": "2", "name": "", "tags": ""}}
     assert spark.read.parquet(target + "_rejects").count() == 1
+
+
+def test_load_of_only_invalid_lines_is_empty(spark, tmp_path):
+    rows = [(1, "f", 1, None, "a", "{bad", "2026-01-01 00:00:00"), (2, "f", 2, None, "a", "", "2026-01-01 00:00:00")]
+    loaded = feeds.load_lines(spark, _feed(spark, rows), str(tmp_path / "docs"), "bad-only", str(tmp_path / "q"))
+    assert loaded.count() == 0 and loaded.columns == ["feed_id", "uri", "version", "collections", "content"]
+    assert sorted((r.feed_id, r.reason) for r in spark.read.parquet(str(tmp_path / "q")).collect()) == [(1, "syntax"), (2, "blank")]

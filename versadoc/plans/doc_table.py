@@ -31,6 +31,7 @@ class DocumentTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.ledger_path = f"{self.path}/_loads"
+        self._written_schema = None
 
     def _ledger(self) -> DataFrame | None:
         try:
@@ -67,9 +68,10 @@ class DocumentTable:
 
     def write_version(self, docs: DataFrame, version: int) -> None:
         """Write ``docs`` as version ``version``, replacing only that version's partition."""
+        versioned = docs.withColumn("version", F.lit(version).cast("long"))
+        self._written_schema = versioned.schema
         (
-            docs.withColumn("version", F.lit(version).cast("long"))
-            .write.mode("overwrite")
+            versioned.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version")
             .parquet(self.path)
@@ -90,5 +92,10 @@ class DocumentTable:
         return self.spark.read.parquet(self.path)
 
     def read_version(self, version: int) -> DataFrame:
-        """The documents of one version (partition pruning reads only its folder)."""
+        """The documents of one version (partition pruning reads only its folder).
+
+        A version whose load had no documents reads as an empty frame.
+        """
+        if not self.exists() and self._written_schema is not None:
+            return self.spark.createDataFrame([], self._written_schema)
         return self.read().where(F.col("version") == F.lit(version))
