@@ -38,6 +38,8 @@ PAIRS = [
     (migration.duplicate_key_report, migration.DUPLICATE_KEYS_SQL),
     (migration.write_report, migration.MIGRATION_OUTCOME_SQL),
     (migration.row_keys, migration.ROW_KEYS_SQL),
+    (migration.dangling_manager_refs, migration.DANGLING_MANAGERS_SQL),
+    (migration.dept_code_variants, migration.CODE_SPELLINGS_SQL),
     (feeds.save_to_collection, feeds.REQUESTED_COLLECTIONS_SQL),
     (feeds.duplicate_content_groups, feeds.IDENTICAL_TEXT_GROUPS_SQL),
     (feeds.feed_target_overlap, feeds.TARGET_OVERLAP_SQL),

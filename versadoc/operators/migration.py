@@ -64,3 +64,32 @@ def documents_from_rows(rows: DataFrame, key: str, newest: str | None = None) ->
     encoded = encode_rows(keyed, key, extra)
     order = ([F.col(newest).desc_nulls_last()] if newest else []) + [F.col("content").desc()]
     return keep_one_per_key(encoded, "uri", order).select("uri", "content")
+
+
+def dangling_references(rows: DataFrame, key: str, ref: str) -> DataFrame:
+    """Values of ``ref`` that name no row's ``key``, with how many rows point at each.
+
+    References are counted per value first, so a value referenced by a third
+    of all rows reaches the anti-join as one row.
+    """
+    pointing = rows.where(F.col(ref).isNotNull()).groupBy(F.col(ref)).agg(F.count(F.lit(1)).alias("referencing_rows"))
+    present = rows.select(F.col(key).alias(ref)).where(F.col(ref).isNotNull()).distinct()
+    return pointing.join(present, ref, "left_anti")
+
+
+def code_variants(rows: DataFrame, code: str) -> DataFrame:
+    """Codes that differ only by case or surrounding white space, grouped by their normalised form.
+
+    One row per normalised code with more than one raw spelling: the sorted
+    distinct spellings and the rows per normalised code.  Rows are counted
+    per spelling first; only the few spellings of one code are gathered.
+    """
+    normalised = F.upper(F.trim(F.col(code), F.lit(" \t\n\r")))
+    return (
+        rows.where(F.col(code).isNotNull())
+        .groupBy(normalised.alias("normalised"), F.col(code).alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("normalised")
+        .agg(F.array_sort(F.collect_list("spelling")).alias("spellings"), F.sum("_n").cast("long").alias("rows"))
+        .where(F.size("spellings") > 1)
+    )

@@ -44,6 +44,16 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migration.outcome_counts(_employees(spark, tables_dir), EMPLOYEE_KEY)
 
 
+def dangling_manager_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manager ids that name no employee row, with the number of rows pointing at each."""
+    return migration.dangling_references(_employees(spark, tables_dir), EMPLOYEE_KEY, "manager_id")
+
+
+def dept_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department codes spelled more than one way (case, padding), before migration."""
+    return migration.code_variants(_employees(spark, tables_dir), "dept_code")
+
+
 def row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each employee row's document URI, from its first column."""
     return _employees(spark, tables_dir).select(EMPLOYEE_KEY, row_key(EMPLOYEE_KEY).alias("uri"))
@@ -174,3 +184,15 @@ UNION ALL SELECT 'duplicate_dropped', count(emp_id) - count(DISTINCT emp_id) FRO
 ROW_KEYS_SQL = "SELECT emp_id, CAST(emp_id AS VARCHAR) AS uri FROM employee_view"
 
 EMPLOYEE_ROWS_SQL = "SELECT * FROM employee_view"
+
+DANGLING_MANAGERS_SQL = """
+SELECT manager_id, count(*) AS referencing_rows FROM employee_view
+WHERE manager_id IS NOT NULL AND manager_id NOT IN (SELECT emp_id FROM employee_view WHERE emp_id IS NOT NULL)
+GROUP BY manager_id"""
+
+CODE_SPELLINGS_SQL = """
+SELECT normalised, list_sort(list(spelling)) AS spellings, sum(n) AS rows
+FROM (SELECT upper(trim(dept_code, ' 	
+')) AS normalised, dept_code AS spelling, count(*) AS n
+      FROM employee_view WHERE dept_code IS NOT NULL GROUP BY 1, 2)
+GROUP BY normalised HAVING count(*) > 1"""
