@@ -127,3 +127,21 @@ def test_load_of_only_invalid_lines_is_empty(spark, tmp_path):
     loaded = feeds.load_lines(spark, _feed(spark, rows), str(tmp_path / "docs"), "bad-only", str(tmp_path / "q"))
     assert loaded.count() == 0 and loaded.columns == ["feed_id", "uri", "version", "collections", "content"]
     assert sorted((r.feed_id, r.reason) for r in spark.read.parquet(str(tmp_path / "q")).collect()) == [(1, "syntax"), (2, "blank")]
+
+
+def test_tagged_load_count_matches_a_direct_count(spark, small_tables):
+    from tests.sqlcheck import duck
+
+    con = duck(small_tables)
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{small_tables}/documents.parquet')")
+    expected = con.execute("SELECT count(DISTINCT doc_id) FROM documents WHERE lang = 'en' OR source = 'en'").fetchone()[0]
+    row = migration.tagged_load_count(spark, small_tables).first()
+    assert (row.collection, row.documents) == ("en", expected) and row.as_of is not None
+
+
+def test_per_row_tags_skip_empty_values(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "en", "web"), (2, None, "news"), (3, "", "")], "doc_id long, lang string, source string")
+    written = migration.migrate_rows(spark, rows, "doc_id", str(tmp_path / "docs"), "tags", collection=F.array("lang", "source"))
+    got = {r.uri: (r.collections, json.loads(r.content)) for r in written.collect()}
+    assert got["1"][0] == ["en", "web"] and got["2"][0] == ["news"] and got["3"][0] == []
+    assert got["1"][1] == {"doc_id": "1", "lang": "en", "source": "web"}

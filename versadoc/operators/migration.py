@@ -49,21 +49,25 @@ def keep_one_per_key(docs: DataFrame, key: str, order: Sequence[Column]) -> Data
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def encode_rows(rows: DataFrame, key: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Rows as (uri, content, *extra): uri from ``key``, content the string-valued JSON of the whole row."""
-    return rows.select(row_key(key).alias("uri"), string_valued_json(rows).alias("content"), *extra)
+def encode_rows(rows: DataFrame, key: str, extra: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows as (uri, content, *extra): uri from ``key``, content the string-valued JSON of ``columns``
+    (the whole row by default)."""
+    return rows.select(row_key(key).alias("uri"), string_valued_json(rows, columns).alias("content"), *extra)
 
 
-def documents_from_rows(rows: DataFrame, key: str, newest: str | None = None) -> DataFrame:
+def documents_from_rows(rows: DataFrame, key: str, newest: str | None = None, tags: str | None = None) -> DataFrame:
     """One document per non-null key: the newest row by ``newest`` wins, ties to the greatest content.
 
     Exact repeated rows encode to the same content and give one document.
+    ``tags`` names a column that travels with the document without being
+    encoded into it.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    extra = [newest] if newest else []
-    encoded = encode_rows(keyed, key, extra)
+    body = [c for c in keyed.columns if c != tags]
+    carried = [tags] if tags else []
+    encoded = encode_rows(keyed, key, ([newest] if newest else []) + carried, body)
     order = ([F.col(newest).desc_nulls_last()] if newest else []) + [F.col("content").desc()]
-    return keep_one_per_key(encoded, "uri", order).select("uri", "content")
+    return keep_one_per_key(encoded, "uri", order).select("uri", "content", *carried)
 
 
 def dangling_references(rows: DataFrame, key: str, ref: str) -> DataFrame:

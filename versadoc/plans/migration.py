@@ -10,11 +10,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versadoc.functions.encode import row_key, string_valued_json, typed_json
-from versadoc.operators import migration
+from versadoc.operators import collections, migration
 from versadoc.plans.doc_table import DocumentTable
 from versadoc.session import shared_folder
 from versadoc.sources.jdbc import read_by_key_ranges
@@ -77,7 +77,7 @@ def migrate_rows(
     key: str,
     target: str,
     load: str,
-    collection: str | None = None,
+    collection: str | Column | None = None,
     newest: str | None = None,
     rejects: str | None = None,
     report: str | None = None,
@@ -91,6 +91,9 @@ def migrate_rows(
     its version and replaces that version's documents, so a rerun after a
     stop leaves each document exactly once.  ``transform``, if given, reshapes
     the rows before anything else (``rows.transform(transform)``).
+
+    ``collection`` is one tag for every document, or an array column of the
+    rows giving each document its own tags (null and empty tags dropped).
     """
     if transform is not None:
         rows = rows.transform(transform)
@@ -98,8 +101,13 @@ def migrate_rows(
     version = table.version_for(load)
     if rejects:
         rows.where(F.col(key).isNull()).write.mode("overwrite").parquet(f"{rejects}/load={version}")
-    docs = migration.documents_from_rows(rows, key, newest)
-    tags = F.array(F.lit(collection)) if collection else F.array().cast("array<string>")
+    if isinstance(collection, Column):
+        tagged = rows.withColumn("_tags", F.filter(collection, lambda t: t.isNotNull() & (t != "")))
+        docs = migration.documents_from_rows(tagged, key, newest, tags="_tags")
+        tags = F.coalesce(F.col("_tags"), F.array().cast("array<string>"))
+    else:
+        docs = migration.documents_from_rows(rows, key, newest)
+        tags = F.array(F.lit(collection)) if collection else F.array().cast("array<string>")
     table.write_version(docs.select("uri", tags.alias("collections"), "content"), version)
     if report:
         migration.outcome_counts(rows, key).coalesce(1).write.mode("overwrite").json(f"{report}/load={version}")
@@ -155,6 +163,26 @@ def relational_migration_job(spark: SparkSession, tables_dir: str, collection: s
     )
 
 
+def tagged_load_count(spark: SparkSession, tables_dir: str, collection: str = "en") -> DataFrame:
+    """Save the ``documents`` table as documents tagged by language and source, then count one collection.
+
+    Each row becomes a string-valued document keyed by ``doc_id`` with tags
+    ``[lang, source]``; the count is taken as of the version the load wrote.
+    """
+    folder = job_folder(spark, "tagged_load", tables_dir)
+    rows = read_table(spark, tables_dir, "documents")
+    written = migrate_rows(
+        spark,
+        rows,
+        "doc_id",
+        target=f"{folder}/documents",
+        load=f"documents:{tables_dir}",
+        collection=F.array(F.col("lang"), F.col("source")),
+    )
+    version = written.agg(F.max("version")).first()[0]
+    return collections.collection_count(DocumentTable(spark, f"{folder}/documents").read(), collection, version)
+
+
 def save_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every credit application as one string-valued document keyed by its first column."""
     folder = job_folder(spark, "save_rows", tables_dir)
@@ -193,6 +221,7 @@ GROUP BY manager_id"""
 CODE_SPELLINGS_SQL = """
 SELECT normalised, list_sort(list(spelling)) AS spellings, sum(n) AS rows
 FROM (SELECT upper(trim(dept_code, ' 	
-')) AS normalised, dept_code AS spelling, count(*) AS n
+
+')) AS normalised, dept_code AS spelling, count(*) AS n
       FROM employee_view WHERE dept_code IS NOT NULL GROUP BY 1, 2)
 GROUP BY normalised HAVING count(*) > 1"""
