@@ -25,21 +25,24 @@ def hit_summary(requests: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def resolve_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
+def resolve_as_of(requests: DataFrame, versions: DataFrame, with_content: bool = True) -> DataFrame:
     """Each request's document version in force at its ``as_of_version`` (latest when null), with content.
 
     Uses :func:`asof_merge`, linear in requests plus versions however many
-    versions and requests one URI has.
+    versions and requests one URI has.  The merge reads only ``uri`` and
+    ``version``; bodies are joined afterwards, for the matched versions only,
+    and not at all without ``with_content``.
     """
-    distinct = versions.select("uri", "version", "content").dropDuplicates(["uri", "version"])
     matched = asof_merge(
         requests.select("request_id", "uri", "as_of_version"),
-        distinct.select("uri", "version"),
+        versions.select("uri", "version"),
         key="uri",
         request_at="as_of_version",
         request_id="request_id",
     )
-    bodies = distinct.withColumnRenamed("version", "matched_version")
+    if not with_content:
+        return matched.select("request_id", "uri", "as_of_version", F.col("matched_version").alias("version"))
+    bodies = versions.select("uri", F.col("version").alias("matched_version"), "content").dropDuplicates(["uri", "matched_version"])
     return matched.join(bodies, ["uri", "matched_version"], "left").select(
         "request_id", "uri", "as_of_version", F.col("matched_version").alias("version"), "content"
     )
@@ -69,7 +72,7 @@ def near_misses(requests: DataFrame, versions: DataFrame) -> DataFrame:
 def stale_reads(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """Per client and UTC day: requests, those resolved to some version, and those resolved to a
     version older than the document's newest one."""
-    resolved = resolve_as_of(requests, versions).select("request_id", "uri", "version")
+    resolved = resolve_as_of(requests, versions, with_content=False).select("request_id", "uri", "version")
     newest = versions.groupBy("uri").agg(F.max("version").alias("_newest"))
     # Counted per (client, day, uri, version) before meeting the per-URI newest version.
     asked = (
