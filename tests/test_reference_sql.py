@@ -97,3 +97,18 @@ def test_size_quantiles_within_rank_tolerance(spark, tables):
         for q, value in ((0.5, got[tag].p50), (0.9, got[tag].p90), (0.99, got[tag].p99)):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("size", [37, 50])
+def test_small_batches_cross_range_partitions(spark, tables, size):
+    placed = f"""
+    SELECT c.uri, c.shard, l.host, CAST((row_number() OVER (PARTITION BY l.host, c.shard ORDER BY c.uri) - 1) // {size} + 1 AS INTEGER) AS batch
+    FROM (SELECT * FROM doc_versions QUALIFY row_number() OVER (PARTITION BY uri ORDER BY version DESC) = 1) c
+    LEFT JOIN forest_layout l ON c.shard = l.shard"""
+    manifest = f"SELECT host, shard, batch, count(*), min(uri), max(uri) FROM ({placed}) GROUP BY ALL"
+    turns = f"""
+    SELECT host, shard, batch, h, row_number() OVER (ORDER BY h, host NULLS LAST) FROM (
+        SELECT host, shard, batch, row_number() OVER (PARTITION BY host ORDER BY batch, shard) AS h
+        FROM (SELECT DISTINCT host, shard, batch FROM ({placed})))"""
+    assert difference(store.batch_manifest(spark, tables, batch_size=size), tables, manifest) is None
+    assert difference(store.interleave_hosts(spark, tables, batch_size=size), tables, turns) is None
