@@ -24,6 +24,13 @@ from versadoc.sources.tables import read_versions
 
 #: Rows may arrive this late (event time behind the newest seen) and still be counted.
 DEFAULT_LATENESS = "24 hours"
+#: Layout of the streams' state and sinks; a change that old checkpoints cannot resume raises it,
+#: so the jobs start in fresh folders instead of failing on incompatible state.
+STATE_LAYOUT = 1
+
+
+def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return job_folder(spark, f"{job}_v{STATE_LAYOUT}", tables_dir)
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -95,7 +102,7 @@ def run_feed_ingest(spark: SparkSession, tables_dir: str, folder: str, max_files
 
 def streaming_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the JSON feed into a document table with quarantine, surviving restarts."""
-    return run_feed_ingest(spark, tables_dir, job_folder(spark, "stream_json_ingest", tables_dir))
+    return run_feed_ingest(spark, tables_dir, _stream_folder(spark, "stream_json_ingest", tables_dir))
 
 
 # -- latest documents -----------------------------------------------------------
@@ -135,7 +142,7 @@ def run_latest_documents(spark: SparkSession, tables_dir: str, folder: str, max_
 
 def streaming_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every document, kept up to date from the write log stream."""
-    return run_latest_documents(spark, tables_dir, job_folder(spark, "stream_latest_documents", tables_dir))
+    return run_latest_documents(spark, tables_dir, _stream_folder(spark, "stream_latest_documents", tables_dir))
 
 
 # -- hourly write counts ----------------------------------------------------------
@@ -177,7 +184,7 @@ def run_hourly_counts(
 
 def streaming_collection_write_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes per collection per hour from the write log stream, late rows included."""
-    return run_hourly_counts(spark, tables_dir, job_folder(spark, "stream_write_counts", tables_dir))
+    return run_hourly_counts(spark, tables_dir, _stream_folder(spark, "stream_write_counts", tables_dir))
 
 
 # -- URI lookups ------------------------------------------------------------------
@@ -230,7 +237,7 @@ def run_fetch_lookup(spark: SparkSession, tables_dir: str, folder: str, max_file
 
 def streaming_fetch_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer streamed URI lookups against the latest document table."""
-    return run_fetch_lookup(spark, tables_dir, job_folder(spark, "stream_fetch_lookup", tables_dir))
+    return run_fetch_lookup(spark, tables_dir, _stream_folder(spark, "stream_fetch_lookup", tables_dir))
 
 
 # Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
