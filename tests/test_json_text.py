@@ -97,3 +97,28 @@ def test_typed_rows_and_predicates(spark):
     assert [(r.uri, r.amount, r.status) for r in rows] == [("/1", 5, "open")]
     big = matching_documents(versions, "inv", {"status": "open"}, where=lambda d: F.try_variant_get(d, "$.amount", "int") > 6)
     assert [r.uri for r in big.collect()] == ["/3"]
+
+
+def test_status_transitions_follow_versions(spark):
+    from versadoc.operators.documents import status_transitions
+
+    def inv(status):
+        return '{"type":"invoice","status":"%s"}' % status
+
+    rows = [("/hot", v, [], inv(["draft", "open", "paid"][v % 3])) for v in range(1, 61)]
+    rows += [
+        ("/a", 1, [], inv("draft")),
+        ("/a", 1, [], inv("draft")),  # exact repeat
+        ("/a", 2, [], inv("open") + " junk"),  # invalid: skipped
+        ("/a", 3, [], '{"type":"note","status":"open"}'),  # not an invoice
+        ("/a", 4, [], inv("paid")),
+        ("/b", 7, [], '{"type":"invoice","status":5}'),  # status not a string
+    ]
+    df = spark.createDataFrame(rows, "uri string, version long, collections array<string>, content string")
+    got = {(r.from_status, r.to_status): r.transitions for r in status_transitions(df).collect()}
+    hot = ["draft", "open", "paid"]
+    expected = {(None, "open"): 1, (None, "draft"): 1, ("draft", "paid"): 1}
+    for v in range(2, 61):
+        pair = (hot[(v - 1) % 3], hot[v % 3])
+        expected[pair] = expected.get(pair, 0) + 1
+    assert got == expected

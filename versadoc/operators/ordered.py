@@ -84,7 +84,7 @@ def asof_merge(
     """For each request row, the greatest ``version_col`` of ``versions`` with the same key not above ``request_at``.
 
     A null ``request_at`` means "latest".  ``request_id`` must identify a
-    request row.  Adds column ``result`` (null when no version qualifies) and
+    request row; it may be of any type, a struct of several columns included.  Adds column ``result`` (null when no version qualifies) and
     keeps every request column.
 
     The work is linear in the input: requests and versions are merged in one
@@ -92,12 +92,13 @@ def asof_merge(
     key, so a key with millions of versions and requests costs no more than
     it weighs.
     """
+    id_type = requests.schema[request_id].dataType
     marks = versions.select(
         F.col(key).alias("_k"),
         F.col(version_col).cast("long").alias("_t"),
         F.lit(0).alias("_kind"),
         F.col(version_col).cast("long").alias("_v"),
-        F.lit(None).cast("long").alias("_req"),
+        F.lit(None).cast(id_type).alias("_req"),
     ).where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
     asks = requests.select(
         F.col(key).alias("_k"),

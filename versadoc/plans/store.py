@@ -204,6 +204,11 @@ def documents_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.invoice_rows(_versions(spark, tables_dir))
 
 
+def invoice_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How invoices move between statuses from one version to the next, counted per (from, to)."""
+    return documents.status_transitions(_versions(spark, tables_dir))
+
+
 def invoice_totals_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open and paid invoice totals per currency."""
     return documents.invoice_totals(documents.invoice_rows(_versions(spark, tables_dir)))
