@@ -16,6 +16,7 @@ PAIRS = [
     (store.collection_counts_all, store.COUNTS_PER_COLLECTION_SQL),
     (store.collection_overlap, store.COLLECTION_PAIRS_SQL),
     (store.daily_write_volume, store.DAILY_WRITES_SQL),
+    (store.collection_churn_daily, store.COLLECTION_CHURN_SQL),
     (store.snapshot_diff, store.SNAPSHOT_CHANGES_SQL),
     (store.collection_membership_changes, store.MEMBERSHIP_CHANGES_SQL),
     (store.changed_since_export, store.CHANGED_SINCE_SQL),

@@ -86,6 +86,11 @@ def daily_write_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collections.daily_write_volume(_versions(spark, tables_dir))
 
 
+def collection_churn_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and collection, documents that joined or departed it from one version to the next."""
+    return collections.membership_churn(_versions(spark, tables_dir))
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str, v1: int = EARLIER_VERSION, v2: int = PINNED_VERSION) -> DataFrame:
     """Documents added or changed between two pinned versions."""
     return snapshot.snapshot_changes(_versions(spark, tables_dir), v1, v2)
@@ -400,3 +405,13 @@ WITH r AS (
 SELECT client, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
        count(version) AS resolved, count(*) FILTER (WHERE version < newest) AS stale
 FROM r GROUP BY 1, 2"""
+
+COLLECTION_CHURN_SQL = """
+WITH w AS (SELECT DISTINCT uri, version, written_at, list_distinct(collections) AS tags FROM doc_versions),
+     p AS (SELECT *, coalesce(lag(tags) OVER (PARTITION BY uri ORDER BY version), []::VARCHAR[]) AS prev FROM w),
+     c AS (SELECT CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS day,
+                  unnest(list_filter(tags, lambda t: NOT list_contains(prev, t))) AS collection, 1 AS j, 0 AS d FROM p
+           UNION ALL
+           SELECT CAST(written_at AT TIME ZONE 'UTC' AS DATE),
+                  unnest(list_filter(prev, lambda t: NOT list_contains(tags, t))), 0, 1 FROM p)
+SELECT day, collection, sum(j) AS joined, sum(d) AS departed FROM c GROUP BY 1, 2"""
