@@ -145,3 +145,14 @@ def test_per_row_tags_skip_empty_values(spark, tmp_path):
     got = {r.uri: (r.collections, json.loads(r.content)) for r in written.collect()}
     assert got["1"][0] == ["en", "web"] and got["2"][0] == ["news"] and got["3"][0] == []
     assert got["1"][1] == {"doc_id": "1", "lang": "en", "source": "web"}
+
+
+def test_document_table_compaction(spark, tmp_path):
+    from versadoc.plans.doc_table import DocumentTable
+
+    table = DocumentTable(spark, str(tmp_path / "docs"))
+    schema = "uri string, collections array<string>, content string"
+    table.write_version(spark.createDataFrame([("/a", [], "a1"), ("/b", [], "b1")], schema), 1)
+    table.write_version(spark.createDataFrame([("/a", ["x"], "a2")], schema), 2)
+    compacted = table.compact(str(tmp_path / "current"))
+    assert sorted((r.uri, r.version, r.content) for r in compacted.collect()) == [("/a", 2, "a2"), ("/b", 1, "b1")]

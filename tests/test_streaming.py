@@ -82,3 +82,14 @@ def test_streamed_ingest_equals_the_batch_load(spark, small_tables):
     streamed = jobs.streaming_json_ingest(spark, small_tables).drop("version")
     assert batch.count() == streamed.count() > 0
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_compacting_the_latest_stream(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    log = f"{tables}/doc_versions.parquet"
+    _append(spark, [("/a", 1, [], "a1", "s", "2026-01-01 00:00:00"), ("/b", 1, [], "b1", "s", "2026-01-01 00:00:00")], LOG_SCHEMA, log)
+    _append(spark, [("/a", 2, [], "a2", "s", "2026-01-02 00:00:00")], LOG_SCHEMA, log)
+    folder = str(tmp_path / "job")
+    current = sorted((r.uri, r.version) for r in jobs.run_latest_documents(spark, tables, folder, max_files_per_trigger=1).collect())
+    compacted = jobs.compact_latest(spark, folder, str(tmp_path / "compacted"))
+    assert sorted((r.uri, r.version) for r in compacted.collect()) == current == [("/a", 2), ("/b", 1)]

@@ -14,6 +14,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versadoc.operators.snapshot import latest_versions
+
 
 LEDGER_SCHEMA = "load string, version long, recorded_at timestamp"
 #: Versions count 10-nanosecond steps since the Unix epoch, like the store's commit stamps.
@@ -91,6 +93,16 @@ class DocumentTable:
         """All versions in the table."""
         return self.spark.read.parquet(self.path)
 
+    def compact(self, out: str) -> DataFrame:
+        """Write each URI's current version to a new table at ``out`` and return it.
+
+        Readers of the current documents can then scan one row per URI
+        instead of every version.  ``out`` must not exist yet; nothing is
+        deleted.
+        """
+        latest_versions(self.read()).write.mode("errorifexists").parquet(out)
+        return self.spark.read.parquet(out)
+
     def read_version(self, version: int) -> DataFrame:
         """The documents of one version (partition pruning reads only its folder).
 

@@ -140,6 +140,17 @@ def run_latest_documents(spark: SparkSession, tables_dir: str, folder: str, max_
     return snapshot.latest_versions(held.select(*LATEST_COLUMNS))
 
 
+def compact_latest(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the current documents held by a latest-documents stream (under ``folder``) to a new table ``out``.
+
+    The stream's sink gains a partition per micro-batch; a compacted copy
+    holds one row per URI.  ``out`` must not exist yet; nothing is deleted.
+    """
+    held = spark.read.parquet(f"{folder}/latest").select(*LATEST_COLUMNS)
+    snapshot.latest_versions(held).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def streaming_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every document, kept up to date from the write log stream."""
     return run_latest_documents(spark, tables_dir, _stream_folder(spark, "stream_latest_documents", tables_dir))
