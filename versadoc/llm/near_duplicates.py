@@ -8,12 +8,13 @@ documents that agree on a band are compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versadoc.llm.common import fixed, hashed, mixed, runs_of, utf8, word_hashes
@@ -21,9 +22,11 @@ from versadoc.llm.graph import components
 from versadoc.sources.tables import read_table
 
 #: Places on the ring that shingles are spread over.
-RING = 1 << 20
+RING = 1 << 16
 #: A pair with similarity 0.8 shares none of 28 bands of 5 coordinates with a chance of 1.5 in 100,000.
 BANDS, BAND_ROWS = 28, 5
+#: Coordinates of a signature; the bands take the first of them, the estimate of a pair's similarity all.
+COORDINATES = 320
 
 
 def shingle_set(text: bytes, memo, words_each: int) -> np.ndarray:
@@ -32,47 +35,59 @@ def shingle_set(text: bytes, memo, words_each: int) -> np.ndarray:
 
 
 class CirculantMinHash:
-    """Signatures of ``bands * rows`` coordinates from one stored permutation of the ring."""
+    """Signatures of ``COORDINATES`` places from one stored permutation of the ring."""
 
-    def __init__(self, bands: int = BANDS, rows: int = BAND_ROWS, seed: int = 7):
-        order = np.random.default_rng(seed).permutation(RING).astype(np.int32)
-        self.shape = bands, rows
-        self.shifted = np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[: bands * rows]]), bands * rows)
+    def __init__(self, seed: int = 7):
+        order = np.random.default_rng(seed).permutation(RING).astype(np.uint16)
+        self.shifted = np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[:COORDINATES]]), COORDINATES)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        places = (mixed(shingles) >> np.uint64(44)).astype(np.int64)
+        places = (mixed(shingles) >> np.uint64(48)).astype(np.int64)
         return np.min([self.shifted[places[i : i + 2048]].min(axis=0) for i in range(0, len(places), 2048)], axis=0)
 
-    def band_keys(self, shingles: np.ndarray) -> np.ndarray:
-        rows = self.signature(shingles).reshape(self.shape).astype(np.uint64)
-        key = np.arange(self.shape[0], dtype=np.uint64)
+    def band_keys(self, signature: np.ndarray) -> np.ndarray:
+        rows = signature[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
+        key = np.arange(BANDS, dtype=np.uint64)
         for column in rows.T:
             key = mixed(key * np.uint64(0x2545F4914F6CDD1D) + column)
         return key.view(np.int64)
 
 
 def _signed(docs: DataFrame, words_each: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``same`` (digest of its set) and its ``bands``."""
+    """One row per document: ``doc_id``, ``n_shingles``, ``same`` (digest of its set), its ``bands`` and its signature's low bytes, ``marks``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, minhash, empty = word_hashes(), CirculantMinHash(), np.empty(0, np.int64)
-        last: tuple = (None, None)
+        last: tuple = (None, empty, empty)
         for batch in batches:
-            sizes, same, bands = [], [], []
+            sizes, same, bands, marks = [], [], [], []
             for text in utf8(batch["text"]):
                 shingles = shingle_set(text, memo, words_each)
                 digest = xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
                 if digest != last[0]:
-                    last = digest, minhash.band_keys(shingles) if digest else empty
+                    signature = minhash.signature(shingles) if digest else empty
+                    last = digest, minhash.band_keys(signature) if digest else empty, signature.astype(np.int8)
                 sizes.append(len(shingles))
                 same.append(digest)
                 bands.append(last[1])
+                marks.append(last[2])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "same", "bands"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int8()))],
+                ["doc_id", "n_shingles", "same", "bands", "marks"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, same binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, same binary, bands array<long>, marks array<tinyint>")
+
+
+def _agreeing(x: Column, y: Column) -> Column:
+    """Places at which two signatures agree."""
+    return F.aggregate(F.zip_with(x, y, lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, same: total + same)
+
+
+def _least_agreeing(similarity: float) -> int:
+    """Agreeing coordinates that all but one in 30,000 pairs of that similarity exceed: four deviations below the mean."""
+    n = COORDINATES
+    return int(n * similarity - 4 * math.sqrt(n * similarity * (1 - similarity)))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,11 +133,11 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     Every document of a band is first compared with the band's smallest one.
     Only documents still apart are then compared with each other, and not if
     their distances to that common document differ by more than a link allows
-    (Jaccard distance is a metric), so a large group of copies costs about one
-    comparison a document.
+    (Jaccard distance is a metric) or their signatures are too far apart, so a
+    large group of copies costs a few comparisons a document.
     """
     signed = fixed(_signed(docs, words_each))
-    classes = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    classes = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
     banded = classes.select("doc_id", "n", F.explode("bands").alias("band"))
     leads = banded.groupBy("band").agg(F.min("doc_id").alias("lead"), F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = fixed(banded.join(leads.select("band", "lead"), "band"))
@@ -140,7 +155,9 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
         .select("band", "doc_id", "n", "near", F.coalesce("own", "doc_id").alias("own"), F.coalesce("main", "lead").alias("main"))
     )
     placed = fixed(placed)
-    apart, others = placed.where("own <> main").alias("x"), placed.alias("y")
+    open_bands = placed.where("own <> main").select("band").distinct()
+    signed_rows = placed.join(open_bands, "band", "left_semi").join(classes.select("doc_id", "marks"), "doc_id")
+    apart, others = signed_rows.where("own <> main").alias("x"), signed_rows.alias("y")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     rest = apart.join(
         others,
@@ -148,7 +165,8 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
         & (x("own") != y("own"))
         & ((y("own") == y("main")) | (x("doc_id") < y("doc_id")))
         & fits(x("n"), y("n"))
-        & (F.abs(x("near") - y("near")) <= 1 - percent / 100 + 1e-9),
+        & (F.abs(x("near") - y("near")) <= 1 - percent / 100 + 1e-9)
+        & (_agreeing(x("marks"), y("marks")) >= _least_agreeing(percent / 100)),
     ).select(F.least(x("doc_id"), y("doc_id")).alias("a"), F.greatest(x("doc_id"), y("doc_id")).alias("b"))
     second = _links(rest.distinct(), sets, percent).where("linked").select("a", "b")
 
