@@ -22,7 +22,7 @@ from versadoc.llm.common import fixed, hashed, mixed, utf8, word_hashes
 from versadoc.sources.tables import read_table
 
 #: Tokens of a chunk, and of the corpus for each partition of the n-gram table.
-CHUNK_TOKENS, PARTITION_TOKENS = 2_000_000, 3_000_000
+CHUNK_TOKENS, PARTITION_TOKENS = 2_500_000, 5_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,13 @@ def fixed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``fixed``, for frames with texts: a compressed table in the shared folder's ``scratch``."""
+    path = f"{shared_folder(df.sparkSession)}/scratch/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utf8(column: pa.Array) -> Iterator[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes, null as empty."""
     for text in column.cast(pa.binary()):

@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from versadoc.llm.common import fixed, hashed, mixed, utf8, word_hashes
+from versadoc.llm.common import fixed, hashed, mixed, stored, utf8, word_hashes
 from versadoc.sources.tables import read_table
 
-WINDOW, KMER = 50, 12
+WINDOW, KMER = 50, 24
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -91,7 +91,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     known = fixed(known.join(shared, "anchor").select("anchor", "path", "first", "branches"))
     state = steps.join(known, ["anchor", "path"]).where("first < doc_id or branches")
     per_doc = state.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", (F.col("first") < F.col("doc_id")).alias("known"), "anchor")).alias("steps"))
-    touched = fixed(docs.select("doc_id", "text").join(per_doc, "doc_id"))
+    touched = stored(docs.select("doc_id", "text").join(per_doc, "doc_id"))
 
     def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_hashes()
@@ -108,8 +108,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     )
 
     windows = touched.mapInArrow(open_windows, "doc_id long, at int, anchor long, window long")
-    earliest = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    found = windows.join(earliest, ["anchor", "window"]).where("first < doc_id").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("at").alias("also"))
+    # Only the first document of each path asks, so even a passage that thousands share has few rows here.
+    earliest = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
+    found = windows.withColumn("first", earliest).where("first < doc_id").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("at").alias("also"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
