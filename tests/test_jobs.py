@@ -16,7 +16,7 @@ def _feed(spark, rows):
     )
 
 
-def test_migration_rerun_keeps_one_version(spark, tmp_path):
+def test_migration_rerun_appends_and_leaves_the_first_version(spark, tmp_path):
     rows = spark.createDataFrame(
         [(1, "a", "2026-01-01 00:00:00"), (1, "b", "2026-02-01 00:00:00"), (2, "c", "2026-01-01 00:00:00"), (None, "d", "2026-01-01 00:00:00")],
         "emp_id long, name string, updated_at string",
@@ -27,7 +27,10 @@ def test_migration_rerun_keeps_one_version(spark, tmp_path):
     )
     first_rows = sorted(first.collect())
     again = migration.migrate_rows(spark, rows, "emp_id", target, load="emp", collection="employees", newest="updated_at")
-    assert first_rows == sorted(again.collect())
+    again_rows = sorted(again.collect())
+    assert [(r.uri, r.collections, r.content) for r in first_rows] == [(r.uri, r.collections, r.content) for r in again_rows]
+    assert max(r.version for r in first_rows) < min(r.version for r in again_rows)
+    assert sorted(DocumentTable(spark, target).read_version(first_rows[0].version).select(first.columns).collect()) == first_rows
     docs = {r.uri: json.loads(r.content) for r in DocumentTable(spark, target).read().collect()}
     assert docs == {"1": {"emp_id": "1", "name": "b", "updated_at": "2026-02-01 00:00:00"}, "2": {"emp_id": "2", "name": "c", "updated_at": "2026-01-01 00:00:00"}}
     assert spark.read.parquet(str(tmp_path / "rej")).count() == 1
@@ -156,3 +159,18 @@ def test_document_table_compaction(spark, tmp_path):
     table.write_version(spark.createDataFrame([("/a", ["x"], "a2")], schema), 2)
     compacted = table.compact(str(tmp_path / "current"))
     assert sorted((r.uri, r.version, r.content) for r in compacted.collect()) == [("/a", 2, "a2"), ("/b", 1, "b1")]
+
+
+def test_only_a_stopped_load_reuses_its_version(spark, tmp_path):
+    table = DocumentTable(spark, str(tmp_path / "docs"))
+    stopped = table.version_for("extract")
+    assert table.version_for("extract") == stopped
+    table.finish("extract", stopped)
+    assert table.version_for("extract") > stopped
+
+
+def test_a_rerun_without_documents_clears_the_stopped_attempt(spark, tmp_path):
+    feed = lambda text: _feed(spark, [(1, "f", 1, None, None, text, "2026-01-01 00:00:00")])
+    target, quarantine = str(tmp_path / "docs"), str(tmp_path / "q")
+    assert feeds.load_lines(spark, feed("{}"), target, "same", quarantine).count() == 1
+    assert feeds.load_lines(spark, feed("{"), target, "same", quarantine).count() == 0

@@ -32,7 +32,8 @@ ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 def utc_wall_clock(col: Column) -> Column:
     """A timestamp as the UTC wall-clock time (``timestamp_ntz``), independent of the session time zone."""
-    return F.convert_timezone(None, F.lit("UTC"), col.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(col).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def _field(df: DataFrame, name: str) -> T.DataType:

@@ -5,14 +5,16 @@ feed, carriage return) and one leading byte-order mark, the text is exactly
 one JSON object or array, with no member name repeated within any object.
 
 Spark's ``try_parse_json`` rejects repeated names but accepts text after a
-complete value, so strict validation needs a real parser.  It runs as an
-Arrow-batched pandas UDF around Python's C JSON scanner; member extraction
-stays on the JVM with variant functions.
+complete value.  A body is therefore parsed as one member of a larger object:
+if the member after it is found too, nothing trails the body.  Only bodies that
+this rejects go to Python, which names the reason and has the last word, as
+Spark's parser has limits on numbers and nesting.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -56,7 +58,8 @@ class _Checker:
 
     def __init__(self) -> None:
         self.repeated = False
-        self.decoder = json.JSONDecoder(object_pairs_hook=self._pairs, parse_constant=_reject_constant)
+        # Numbers stay text: their length doesn't matter here.
+        self.decoder = json.JSONDecoder(object_pairs_hook=self._pairs, parse_constant=_reject_constant, parse_int=str, parse_float=str)
 
     def _pairs(self, pairs):
         names = [name for name, _ in pairs]
@@ -73,7 +76,9 @@ class _Checker:
         self.repeated = False
         try:
             _, end = self.decoder.raw_decode(body)
-        except (ValueError, RecursionError):
+        except RecursionError:
+            return _deep_reason(body)
+        except ValueError:
             return "syntax"
         if end != len(body):
             return "trailing"
@@ -84,29 +89,74 @@ class _Checker:
         return "ok"
 
 
+_TOKEN = re.compile(r'[ \t\n\r]*(?:([{}\[\]:,])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null))')
+
+
+def _deep_reason(body: str) -> str:
+    """The reason for a body nested deeper than Python's own parser goes, with the open containers on a list."""
+    names: list[set | None] = []
+    expect, at, repeated = "value", 0, False
+    while not (expect == "next" and not names):
+        token = _TOKEN.match(body, at)
+        if not token:
+            return "syntax"
+        at, (mark, string, scalar) = token.end(), token.groups()
+        if expect in ("value", "first") and mark in ("{", "["):
+            names.append(set() if mark == "{" else None)
+            expect = "name or end" if mark == "{" else "first"
+        elif expect in ("value", "first") and (string or scalar):
+            expect = "next"
+        elif (expect in ("next", "name or end") and mark == "}" and names[-1] is not None) or (expect in ("next", "first") and mark == "]" and names[-1] is None):
+            names.pop()
+            expect = "next"
+        elif expect in ("name", "name or end") and string:
+            name = json.loads(string)
+            repeated |= name in names[-1]
+            names[-1].add(name)
+            expect = "colon"
+        elif expect == "colon" and mark == ":":
+            expect = "value"
+        elif expect == "next" and mark == ",":
+            expect = "value" if names[-1] is None else "name"
+        else:
+            return "syntax"
+    return "trailing" if body[at:].strip(_WS) else "duplicate_key" if repeated else "ok"
+
+
 def reason_of(text: str | None) -> str:
     """Plain-Python form of :func:`json_reason`, for tests and small inputs."""
     return _Checker().reason(text)
 
 
 @F.pandas_udf(T.StringType())
-def json_reason(texts: pd.Series) -> pd.Series:
-    """Why a body is or is not a valid JSON document: one of :data:`REASONS`."""
+def _reason_in_python(texts: pd.Series) -> pd.Series:
     checker = _Checker()
     return pd.Series([checker.reason(t) for t in texts], index=texts.index, dtype=object)
 
 
+def json_reason(text: Column | str) -> Column:
+    """Why a body is or is not a valid JSON document: one of :data:`REASONS`."""
+    col = F.col(text) if isinstance(text, str) else text
+    body = strip_padding(col)
+    after = F.md5(body)
+    around = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit(',"'), after, F.lit('":0}')))
+    members = F.map_keys(F.try_variant_get(around, "$", "map<string,variant>"))
+    valid = F.coalesce(body.rlike(r"^[{\[]") & (F.size(members) == 2) & F.array_contains(members, after), F.lit(False))
+    return F.when(valid, "ok").otherwise(_reason_in_python(F.when(~valid, col)))
+
+
 def _walk(value, prefix: str, found: set) -> None:
-    if isinstance(value, dict):
-        for name, member in value.items():
-            path = f"{prefix}.{name}" if prefix else name
-            found.add((path, _kind(member)))
-            _walk(member, path, found)
-    elif isinstance(value, list):
-        path = f"{prefix}[]"
-        for element in value:
-            found.add((path, _kind(element)))
-            _walk(element, path, found)
+    left = [(value, prefix)]
+    while left:
+        value, prefix = left.pop()
+        if isinstance(value, dict):
+            below = [(member, f"{prefix}.{name}" if prefix else name) for name, member in value.items()]
+        elif isinstance(value, list):
+            below = [(element, f"{prefix}[]") for element in value]
+        else:
+            continue
+        found.update((path, _kind(member)) for member, path in below)
+        left += below
 
 
 def _kind(value) -> str:
@@ -126,7 +176,8 @@ def _kind(value) -> str:
 def paths_of(text: str | None, objects_only: bool = False) -> list[tuple[str, str]] | None:
     """Distinct (path, JSON type) pairs below the root of a valid document, None for an invalid one.
 
-    With ``objects_only``, a valid array document also gives None.
+    With ``objects_only``, a valid array document also gives None.  A document
+    nested deeper than Python's parser goes, some thousand levels, lists no paths.
     """
     checker = _Checker()
     if checker.reason(text) != "ok":
@@ -135,7 +186,10 @@ def paths_of(text: str | None, objects_only: bool = False) -> list[tuple[str, st
     if objects_only and not body.startswith("{"):
         return None
     found: set = set()
-    _walk(json.loads(body), "", found)
+    try:
+        _walk(json.loads(body, parse_int=lambda digits: 0), "", found)
+    except RecursionError:
+        return []
     return sorted(found)
 
 

@@ -42,7 +42,10 @@ def resolve_as_of(requests: DataFrame, versions: DataFrame, with_content: bool =
     )
     if not with_content:
         return matched.select("request_id", "uri", "as_of_version", F.col("matched_version").alias("version"))
-    bodies = versions.select("uri", F.col("version").alias("matched_version"), "content").dropDuplicates(["uri", "matched_version"])
+    # Only bodies of matched versions are looked at.
+    met = matched.select("uri", "matched_version").distinct()
+    bodies = versions.select("uri", F.col("version").alias("matched_version"), "content").join(met, ["uri", "matched_version"], "left_semi")
+    bodies = bodies.dropDuplicates(["uri", "matched_version"])
     return matched.join(bodies, ["uri", "matched_version"], "left").select(
         "request_id", "uri", "as_of_version", F.col("matched_version").alias("version"), "content"
     )

@@ -107,8 +107,9 @@ def asof_merge(
         F.lit(None).cast("long").alias("_v"),
         F.col(request_id).alias("_req"),
     )
-    # A version equal to the requested one is visible to it: versions sort first.
-    order = [F.col("_k"), F.col("_t"), F.col("_kind")]
+    # A version equal to the requested one is visible to it: versions sort first.  The request
+    # itself comes last, so any number of requests for the same key and time can be split.
+    order = [F.col("_k"), F.col("_t"), F.col("_kind"), F.col("_req")]
     merged = _range_split(asks.unionByName(marks), order, num_partitions)
 
     run = Window.partitionBy(_PID, "_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)

@@ -50,7 +50,12 @@ def collection_filter(versions: DataFrame, collection: str) -> DataFrame:
 
 
 def collection_members(versions: DataFrame, collection: str, as_of: int | None = None) -> DataFrame:
-    """Documents of ``collection`` as of ``as_of``: membership is decided on the current version only."""
+    """Documents of ``collection`` as of ``as_of``: membership is decided on the current version only.
+
+    Bodies of versions outside the collection are dropped before the shuffle.
+    """
+    if "content" in versions.columns:
+        versions = versions.withColumn("content", F.when(tagged(collection), F.col("content")))
     return latest_versions(versions, as_of).where(tagged(collection))
 
 
@@ -59,14 +64,16 @@ def under_directory(current: DataFrame, prefix: str) -> DataFrame:
     return current.where(F.col("uri").startswith(F.lit(prefix)))
 
 
-def fetch_by_uri(current: DataFrame, requested: DataFrame, uri_col: str = "uri") -> DataFrame:
+def fetch_by_uri(documents: DataFrame, requested: DataFrame, uri_col: str = "uri") -> DataFrame:
     """Documents whose URI is byte-equal to a requested one; unknown URIs give no row.
 
     Requests are reduced to distinct URIs first (a map-side aggregate), so a
-    URI asked for a million times is one row on the join's build side.
+    URI asked for a million times is one row on the join's build side.  Given
+    all versions instead of current ones, it keeps all versions of those URIs,
+    so unrequested bodies never reach the step that picks the current ones.
     """
     wanted = requested.select(F.col(uri_col).alias("uri")).distinct()
-    return current.join(wanted, "uri", "left_semi")
+    return documents.join(wanted, "uri", "left_semi")
 
 
 def unknown_uris(versions: DataFrame, requested: DataFrame, uri_col: str = "uri") -> DataFrame:
@@ -95,11 +102,11 @@ def snapshot_changes(versions: DataFrame, v1: int, v2: int) -> DataFrame:
     Documents are never removed, so a URI is either ``added`` (absent at ``v1``)
     or ``changed``.
     """
-    keys = versions.select("uri", "version")
-    old = latest_versions(keys, v1).withColumnRenamed("version", "old_version")
-    new = latest_versions(keys, v2).withColumnRenamed("version", "new_version")
+    version = F.col("version")
     return (
-        new.join(old, "uri", "left")
+        versions.where(version <= F.lit(v2))
+        .groupBy("uri")
+        .agg(F.max(F.when(version <= F.lit(v1), version)).alias("old_version"), F.max(version).alias("new_version"))
         .where(F.col("old_version").isNull() | (F.col("old_version") != F.col("new_version")))
         .select(
             "uri",
@@ -112,10 +119,16 @@ def snapshot_changes(versions: DataFrame, v1: int, v2: int) -> DataFrame:
 
 def membership_changes(versions: DataFrame, collection: str, v1: int, v2: int) -> DataFrame:
     """URIs that joined or left ``collection`` between snapshots ``v1`` and ``v2``."""
-    keys = versions.select("uri", "version", "collections")
-    at1 = latest_versions(keys, v1).select("uri", tagged(collection).alias("member_1"))
-    at2 = latest_versions(keys, v2).select("uri", tagged(collection).alias("member_2"), F.col("version").alias("version_at_v2"))
-    both = at2.join(at1, "uri", "left").withColumn("member_1", F.coalesce("member_1", F.lit(False)))
+    version, member = F.col("version"), tagged(collection)
+    both = (
+        versions.where(version <= F.lit(v2))
+        .groupBy("uri")
+        .agg(
+            F.coalesce(F.max_by(member, F.when(version <= F.lit(v1), version)), F.lit(False)).alias("member_1"),
+            F.max_by(member, version).alias("member_2"),
+            F.max(version).alias("version_at_v2"),
+        )
+    )
     return both.where(F.col("member_1") != F.col("member_2")).select(
         "uri",
         F.when(F.col("member_2"), "joined").otherwise("left").alias("change"),

@@ -1,10 +1,10 @@
 """A document table on plain Parquet: one ``version=`` partition per load.
 
-Each load writes all its documents under one new version with dynamic
-partition overwrite, so rerunning a load after a stop replaces what the
-stopped attempt may have committed instead of adding to it.  A small ledger
-(``_loads``, ignored by Parquet readers) maps each load's name to the version
-it was given; a rerun of the same load reuses that version.
+Each load writes all its documents as one new version, so rerunning a load
+after a stop replaces what the stopped attempt may have committed instead of
+adding to it.  A small ledger (``_loads``, ignored by Parquet readers) maps
+each load's name to the version it was given.  A rerun reuses that version
+until the load is marked finished; then the version never changes again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from versadoc.operators.snapshot import latest_versions
 
 
-LEDGER_SCHEMA = "load string, version long, recorded_at timestamp"
+LEDGER_SCHEMA = "load string, version long, finished boolean, recorded_at timestamp"
 #: Versions count 10-nanosecond steps since the Unix epoch, like the store's commit stamps.
 VERSION_UNITS_PER_SECOND = 100_000_000
 
@@ -44,17 +44,18 @@ class DocumentTable:
             raise
 
     def version_for(self, load: str) -> int:
-        """The version of load ``load``: the recorded one on a rerun, else a new, greater one.
+        """The version of load ``load``: the recorded one if it isn't finished, else a new, greater one.
 
-        The ledger holds one row per load, so reading it is small.
+        The ledger holds a row or two per load, so reading it is small.
         """
         ledger = self._ledger()
         if ledger is not None:
             row = ledger.agg(
                 F.max(F.when(F.col("load") == load, F.col("version"))).alias("mine"),
+                F.max(F.when((F.col("load") == load) & F.col("finished"), F.col("version"))).alias("done"),
                 F.max("version").alias("newest"),
             ).first()
-            if row["mine"] is not None:
+            if row["mine"] is not None and row["mine"] != row["done"]:
                 return int(row["mine"])
             newest = row["newest"]
         else:
@@ -62,22 +63,22 @@ class DocumentTable:
         version = clock_version()
         if newest is not None and version <= newest:
             version = int(newest) + 1
-        entry = self.spark.createDataFrame([(load, version)], "load string, version long").withColumn(
-            "recorded_at", F.current_timestamp()
-        )
-        entry.coalesce(1).write.mode("append").json(self.ledger_path)
+        self._record(load, version, finished=False)
         return version
 
+    def _record(self, load: str, version: int, finished: bool) -> None:
+        entry = self.spark.createDataFrame([(load, version, finished)], "load string, version long, finished boolean")
+        entry.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self.ledger_path)
+
+    def finish(self, load: str, version: int) -> None:
+        """Mark the load complete: running it again appends a new version and leaves this one as it is."""
+        self._record(load, version, finished=True)
+
     def write_version(self, docs: DataFrame, version: int) -> None:
-        """Write ``docs`` as version ``version``, replacing only that version's partition."""
+        """Write ``docs`` as version ``version``, replacing only that version, also if ``docs`` is empty."""
         versioned = docs.withColumn("version", F.lit(version).cast("long"))
         self._written_schema = versioned.schema
-        (
-            versioned.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self.path)
-        )
+        docs.drop("version").write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
     def exists(self) -> bool:
         """Whether any version has been written."""

@@ -87,9 +87,9 @@ def migrate_rows(
 
     Rows with a null key go to ``rejects``; among rows sharing a key the newest
     by ``newest`` wins, ties to the greatest content.  ``report`` receives the
-    written / rejected / duplicate counts.  Rerunning the same ``load`` reuses
-    its version and replaces that version's documents, so a rerun after a
-    stop leaves each document exactly once.  ``transform``, if given, reshapes
+    written / rejected / duplicate counts.  Rerunning a ``load`` that was
+    stopped replaces its version's documents, so each is there exactly once;
+    after a finished load, the same name appends a new version.  ``transform``, if given, reshapes
     the rows before anything else (``rows.transform(transform)``).
 
     ``collection`` is one tag for every document, or an array column of the
@@ -111,6 +111,7 @@ def migrate_rows(
     table.write_version(docs.select("uri", tags.alias("collections"), "content"), version)
     if report:
         migration.outcome_counts(rows, key).coalesce(1).write.mode("overwrite").json(f"{report}/load={version}")
+    table.finish(load, version)
     return table.read_version(version).select("uri", "version", "collections", "content")
 
 

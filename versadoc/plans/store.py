@@ -57,8 +57,14 @@ def collection_filter(spark: SparkSession, tables_dir: str, collection: str = "d
 
 
 def collection_count_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_COLLECTION, as_of: int | None = PINNED_VERSION) -> DataFrame:
-    """How many documents one collection holds as of a pinned snapshot (0 when none)."""
-    return collections.collection_count(_versions(spark, tables_dir), collection, as_of)
+    """How many documents one collection holds as of a pinned snapshot (0 when none).
+
+    Without ``as_of``, the greatest version present when the job starts is pinned.
+    """
+    versions = _versions(spark, tables_dir)
+    if as_of is None:
+        as_of = versions.agg(F.max("version")).first()[0]
+    return collections.collection_count(versions, collection, as_of)
 
 
 def collection_counts_all(spark: SparkSession, tables_dir: str, as_of: int = PINNED_VERSION) -> DataFrame:
@@ -171,7 +177,7 @@ def batch_counts(spark: SparkSession, tables_dir: str, batch_size: int = batchin
 def fetch_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current documents for the requested URIs; unknown URIs give no row."""
     versions = _versions(spark, tables_dir).select("uri", "version", "collections", "content")
-    return snapshot.fetch_by_uri(snapshot.latest_versions(versions), read_table(spark, tables_dir, "uri_lookups"))
+    return snapshot.latest_versions(snapshot.fetch_by_uri(versions, read_table(spark, tables_dir, "uri_lookups")))
 
 
 def fetch_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

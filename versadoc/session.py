@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     # Writes replace only the partitions they touch (idempotent version loads).
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints that nothing refers to any more are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -39,9 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
     without that setting gets a fresh private folder, which is then registered
     as the checkpoint folder so later calls agree.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    # Spark's own checkpoint folder is a new one below the configured path in every session;
+    # jobs that resume need the path itself.
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
+    if configured or context.getCheckpointDir():
+        return (configured or context.getCheckpointDir()).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
