@@ -156,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     )
     placed = fixed(placed)
     open_bands = placed.where("own <> main").select("band").distinct()
-    signed_rows = placed.join(open_bands, "band", "left_semi").join(classes.select("doc_id", "marks"), "doc_id")
+    signed_rows = placed.join(open_bands, "band", "left_semi").join(classes.select("doc_id", "marks", "bands"), "doc_id")
     apart, others = signed_rows.where("own <> main").alias("x"), signed_rows.alias("y")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     rest = apart.join(
@@ -166,7 +166,9 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
         & ((y("own") == y("main")) | (x("doc_id") < y("doc_id")))
         & fits(x("n"), y("n"))
         & (F.abs(x("near") - y("near")) <= 1 - percent / 100 + 1e-9)
-        & (_agreeing(x("marks"), y("marks")) >= _least_agreeing(percent / 100)),
+        & (_agreeing(x("marks"), y("marks")) >= _least_agreeing(percent / 100))
+        # A pair that shares several bands is taken from the smallest of them only.
+        & (F.array_min(F.array_intersect(x("bands"), y("bands"))) == x("band")),
     ).select(F.least(x("doc_id"), y("doc_id")).alias("a"), F.greatest(x("doc_id"), y("doc_id")).alias("b"))
     second = _links(rest.distinct(), sets, percent).where("linked").select("a", "b")
 
