@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("doc_versions", "json_feed", "employee_view", "credit_ratings", "forest_layout", "uri_lookups")
+TABLES = ("doc_versions", "json_feed", "employee_view", "credit_ratings", "forest_layout", "uri_lookups", "doc_arrivals", "export_runs", "export_records")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.sqlcheck import difference
-from versadoc.plans import credit, feeds, migration, store
+from versadoc.plans import credit, feeds, migration, store, upkeep
 from versadoc.streaming import jobs
 
 PAIRS = [
@@ -52,6 +52,10 @@ PAIRS = [
     (credit.confusion_counts, credit.STAND_IN_CONFUSION_SQL),
     (credit.classification_metrics, credit.STAND_IN_METRICS_SQL),
     (credit.credit_feature_profile, credit.FEATURE_PROFILE_SQL),
+    (upkeep.export_completeness, upkeep.EXPORT_GAPS_SQL),
+    (upkeep.shard_rebalance_plan, upkeep.overloaded_shards_sql()),
+    (upkeep.arrival_lateness_profile, upkeep.ARRIVAL_DELAYS_SQL),
+    (upkeep.store_compaction_job, upkeep.COMPACTED_LOG_SQL),
     (jobs.streaming_latest_documents, jobs.LATEST_DOCUMENTS_SQL),
     (jobs.streaming_collection_write_counts, jobs.HOURLY_TAG_WRITES_SQL),
     (jobs.streaming_fetch_lookup, jobs.LOOKUP_ANSWERS_SQL),
@@ -113,3 +117,7 @@ def test_small_batches_cross_range_partitions(spark, tables, size):
         FROM (SELECT DISTINCT host, shard, batch FROM ({placed})))"""
     assert difference(store.batch_manifest(spark, tables, batch_size=size), tables, manifest) is None
     assert difference(store.interleave_hosts(spark, tables, batch_size=size), tables, turns) is None
+
+
+def test_rebalance_plan_with_small_batches(spark, tables):
+    assert difference(upkeep.shard_rebalance_plan(spark, tables, batch_size=37), tables, upkeep.overloaded_shards_sql(37)) is None

@@ -12,7 +12,7 @@ range-partitions instead of running a whole shard or host in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versadoc.operators.layout import with_host
@@ -71,3 +71,29 @@ def interleave_hosts(per_host: DataFrame) -> DataFrame:
         name="global_pos",
     )
     return ranked.select("host", "shard", "batch", "host_pos", "global_pos")
+
+
+def rebalance_plan(versions: DataFrame, layout: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Enabled shards above their host's even share of bytes, and the fewest whole batches that must leave.
+
+    The largest batches go first, which needs the fewest.  Sums stay whole
+    numbers, so a shard at exactly the even share is never listed.
+    """
+    serving = layout.where("enabled").select("shard", "host")
+    sized = versions.select("uri", "version", "shard", F.coalesce(F.octet_length("content"), F.lit(0)).alias("bytes"))
+    placed = latest_versions(sized).join(serving, "shard")
+    batches = assign_batches(placed, batch_size).groupBy("host", "shard", "batch").agg(F.sum("bytes").alias("bytes"))
+
+    per_shard = batches.groupBy("host", "shard").agg(F.sum("bytes").alias("content_bytes"))
+    per_host = per_shard.groupBy("host").agg(F.sum("content_bytes").alias("host_bytes"))
+    shards = serving.groupBy("host").agg(F.count(F.lit(1)).alias("shards"))
+    loads = per_shard.join(per_host, "host").join(shards, "host").where("content_bytes * shards > host_bytes")
+
+    before = Window.partitionBy("host", "shard").orderBy(F.col("bytes").desc(), "batch").rowsBetween(Window.unboundedPreceding, -1)
+    moved = batches.withColumn("gone", F.coalesce(F.sum("bytes").over(before), F.lit(0)))
+    return (
+        moved.join(loads, ["host", "shard"])
+        .where("(content_bytes - gone) * shards > host_bytes")
+        .groupBy("shard", "host", "content_bytes", (F.col("host_bytes") / F.col("shards")).alias("even_share"))
+        .agg(F.count(F.lit(1)).alias("batches_to_move"))
+    )

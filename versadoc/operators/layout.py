@@ -7,22 +7,10 @@ from pyspark.sql import functions as F
 
 from versadoc.operators.snapshot import latest_versions
 
-#: Placement tables up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows; otherwise unchanged.
-
-    Counting a placement table is one small job; beyond the bound the join
-    is planned as a shuffle join like any other.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def with_host(current: DataFrame, layout: DataFrame) -> DataFrame:
     """Add ``host`` from the layout by shard; null when the shard is not listed."""
-    return current.join(small_side(layout.select("shard", "host")), "shard", "left")
+    return current.join(layout.select("shard", "host"), "shard", "left")
 
 
 def shard_balance(versions: DataFrame, layout: DataFrame) -> DataFrame:
@@ -50,5 +38,5 @@ def shard_balance(versions: DataFrame, layout: DataFrame) -> DataFrame:
 def unplaced_documents(versions: DataFrame, layout: DataFrame) -> DataFrame:
     """Current documents on shards that the layout lacks or disables."""
     current = latest_versions(versions.select("uri", "version", "shard"))
-    serving = small_side(layout.where(F.col("enabled")).select("shard"))
+    serving = layout.where(F.col("enabled")).select("shard")
     return current.join(serving, "shard", "left_anti").select("uri", "shard", "version")

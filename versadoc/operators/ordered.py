@@ -71,6 +71,20 @@ def ordinal(
     return joined.select(*out_cols, (offsets["_offset"] + numbered["_local"]).cast("long").alias(name))
 
 
+def running_max(df: DataFrame, order_by: Sequence[str | Column], value: str, name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among each row and all rows before it in ``order_by`` order.
+
+    Each range partition is scanned alone; the greatest value of all earlier
+    partitions comes from a table with one row per partition.
+    """
+    ranged = _range_split(df, _sort_columns(order_by), num_partitions)
+    so_far = Window.partitionBy(_PID).orderBy(*_sort_columns(order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(_PID).agg(F.max(value).alias("_top")).select(_PID, F.max("_top").over(earlier).alias("_carry"))
+    local = ranged.withColumn("_local", F.max(value).over(so_far))
+    return local.join(carried, _PID).select(*df.columns, F.greatest("_local", "_carry").alias(name))
+
+
 def asof_merge(
     requests: DataFrame,
     versions: DataFrame,

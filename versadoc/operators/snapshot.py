@@ -96,6 +96,49 @@ def upsert(current: DataFrame, incoming: DataFrame, key: str = "uri", flag: str
     return kept.unionByName(incoming)
 
 
+def compacted(versions: DataFrame, oldest_pin: int) -> DataFrame:
+    """The versions that a reader pinned at ``oldest_pin`` or later can still see, exact repeats once.
+
+    These are all versions above the pin and, per URI, the greatest one not above it.
+    """
+    above = distinct_versions(versions.where(F.col("version") > F.lit(oldest_pin)))
+    return latest_versions(versions, oldest_pin).unionByName(above)
+
+
+def export_gaps(runs: DataFrame, records: DataFrame, versions: DataFrame) -> DataFrame:
+    """URIs whose exported versions differ from what the export's pinned snapshot holds.
+
+    ``runs`` has one row per export (export_name, collection, as_of_version),
+    ``records`` the exported (export_name, uri, version).  ``expected_version``
+    is null for a URI that doesn't belong in the export; ``exported_versions``
+    is empty for a missing one.
+
+    Between two neighbouring pins only a URI's greatest version can be in
+    force at a pin, so a document rewritten without end is first reduced to at
+    most one version per pin.
+    """
+    version = F.col("version")
+    pins = runs.agg(F.collect_set("as_of_version")).scalar()
+    pinned = versions.select("uri", "version", "collections", pins.alias("_pins")).withColumn(
+        "_pin", F.array_min(F.filter("_pins", lambda pin: pin >= version))
+    )
+    held = pinned.where(F.col("_pin").isNotNull()).groupBy("uri", "_pin").agg(F.max_by("collections", "version").alias("tags"), F.max("version").alias("version"))
+    until = F.lead("version").over(Window.partitionBy("uri").orderBy("version"))
+    in_force = held.withColumn("_until", until).select("uri", "version", "_until", F.explode(F.array_distinct("tags")).alias("collection"))
+    expected = (
+        in_force.join(runs.select("export_name", "collection", "as_of_version"), "collection")
+        .where((version <= F.col("as_of_version")) & (F.col("_until").isNull() | (F.col("_until") > F.col("as_of_version"))))
+        .select("export_name", "uri", version.alias("expected_version"))
+    )
+    known = records.join(runs.select("export_name"), "export_name", "left_semi")
+    exported = known.groupBy("export_name", "uri").agg(F.sort_array(F.collect_set("version")).alias("exported_versions"))
+    both = expected.join(exported, ["export_name", "uri"], "full_outer")
+    complete = F.coalesce(F.col("exported_versions") == F.array("expected_version"), F.lit(False))
+    return both.where(~complete).select(
+        "export_name", "uri", "expected_version", F.coalesce("exported_versions", F.array().cast("array<bigint>")).alias("exported_versions")
+    )
+
+
 def snapshot_changes(versions: DataFrame, v1: int, v2: int) -> DataFrame:
     """URIs whose snapshot version differs between ``v1`` and ``v2`` (``v1 < v2``).
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versadoc.functions.encode import requested_collections
 from versadoc.operators import documents, feeds, snapshot
 from versadoc.plans.doc_table import DocumentTable, clock_version
 from versadoc.plans.migration import job_folder
@@ -61,6 +62,34 @@ def save_json_texts(
     return load_lines(spark, shaped, target, load, quarantine)
 
 
+def save_texts(spark: SparkSession, texts: DataFrame, target: str, load: str, quarantine: str, report: str, collection: str | None = None) -> DataFrame:
+    """Save the JSON texts in column ``content``, such as the lines of text files, as one document a row.
+
+    Nothing tells equal texts apart, so a document's URI is minted from the
+    load's version and the row's place in the input.  A rerun of a stopped load
+    replaces what that load had written.  Invalid texts are quarantined.
+    """
+    table = DocumentTable(spark, target)
+    version = table.version_for(load)
+    checked = feeds.checked_lines(texts.select("content"))
+    checked.where(F.col("reason") != "ok").write.mode("overwrite").parquet(f"{quarantine}/load={version}")
+    minted = F.concat(F.lit(f"/loads/texts/{version}/"), F.monotonically_increasing_id().cast("string"))
+    docs = checked.where(F.col("reason") == "ok").select(minted.alias("uri"), requested_collections(F.lit(collection).cast("string")).alias("collections"), "content")
+    table.write_version(docs, version)
+    saved = table.read_version(version).select("uri", "version", "collections", "content")
+    row = (saved.count(), spark.read.schema("content string, reason string").parquet(f"{quarantine}/load={version}").count())
+    spark.createDataFrame([row], "loaded long, quarantined long").coalesce(1).write.mode("overwrite").json(f"{report}/load={version}")
+    table.finish(load, version)
+    return saved
+
+
+def json_text_load_job(spark: SparkSession, tables_dir: str, collection: str = "texts") -> DataFrame:
+    """Load the feed's bare texts, without their ids, as documents tagged ``collection``."""
+    folder = job_folder(spark, "json_text_load", tables_dir)
+    texts = _feed(spark, tables_dir).select("content")
+    return save_texts(spark, texts, f"{folder}/documents", f"texts:{tables_dir}", f"{folder}/quarantine", f"{folder}/report", collection)
+
+
 def feed_target_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop file, feed lines naming existing documents versus new URIs, before an upsert."""
     return feeds.target_overlap(_feed(spark, tables_dir), read_versions(spark, tables_dir))

@@ -9,6 +9,7 @@ input from where the checkpoint left off.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,13 @@ from versadoc.plans.migration import job_folder
 from versadoc.sources.streams import stream_table
 from versadoc.sources.tables import read_versions
 
+log_messages = logging.getLogger(__name__)
+
 #: Rows may arrive this late (event time behind the newest seen) and still be counted.
 DEFAULT_LATENESS = "24 hours"
 #: Layout of the streams' state and sinks; a change that old checkpoints cannot resume raises it,
 #: so the jobs start in fresh folders instead of failing on incompatible state.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -51,11 +54,17 @@ def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], f"{schema}, batch long")
 
 
-def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+def _drain(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Run the stream until its input is used up; returns the rows that came too late for its watermark.
+
+    Spark reports them per micro-batch and remembers as many reports as
+    ``spark.sql.streaming.numRecentProgressUpdates`` says.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
 
 
 # -- feed ingest --------------------------------------------------------------
@@ -110,32 +119,20 @@ def streaming_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 LATEST_COLUMNS = ["uri", "version", "collections", "content", "shard", "written_at"]
 
 
-def newest_per_uri(log: DataFrame) -> DataFrame:
-    """Streaming aggregate: each URI's row with the greatest version seen so far.
-
-    Kept in Spark's state store, keyed by URI, so a micro-batch touches only
-    the state of its own URIs; a late row with a smaller version leaves the
-    held row unchanged.
-    """
-    row = F.struct(*[F.col(c) for c in LATEST_COLUMNS])
-    return log.groupBy("uri").agg(F.max_by(row, F.col("version")).alias("row")).select("row.*")
-
-
 def run_latest_documents(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain each URI's current version from the write log stream; return the current documents.
 
-    Update mode emits the held row of every URI a micro-batch touched; each
-    batch's output is written as its own partition (replaced if the batch is
-    replayed), and the current document of a URI is its greatest version
-    there.
+    The stream holds no state: each micro-batch writes its newest row per URI
+    as its own partition (replaced if the batch is replayed), and the current
+    document of a URI is its greatest version there, so late rows never win.
     """
     log = stream_table(spark, tables_dir, "doc_versions", max_files_per_trigger)
     sink = f"{folder}/latest"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, sink, batch_id)
+        _write_batch_partition(snapshot.latest_versions(batch.select(*LATEST_COLUMNS)), sink, batch_id)
 
-    _drain(newest_per_uri(log).writeStream.outputMode("update").foreachBatch(handle), f"{folder}/checkpoint")
+    _drain(log.writeStream.foreachBatch(handle), f"{folder}/checkpoint")
     held = _read_sink(spark, sink, "uri string, version long, collections array<string>, content string, shard string, written_at timestamp")
     return snapshot.latest_versions(held.select(*LATEST_COLUMNS))
 
@@ -177,7 +174,8 @@ def run_hourly_counts(
 
     The aggregate runs in update mode; each batch's changed counts are
     appended to a sink partitioned by batch, and the newest row per
-    (hour, tag) is the current count.
+    (hour, tag) is the current count.  Rows dropped as later than ``lateness``
+    are counted in ``too_late``, one JSON row a run, and logged.
     """
     log = stream_table(spark, tables_dir, "doc_versions", max_files_per_trigger)
     counts = hourly_tag_counts(log, lateness).select(F.col("w.start").alias("window_start"), "collection", "writes")
@@ -186,7 +184,10 @@ def run_hourly_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(batch, sink, batch_id)
 
-    _drain(counts.writeStream.outputMode("update").foreachBatch(handle), f"{folder}/checkpoint")
+    dropped = _drain(counts.writeStream.outputMode("update").foreachBatch(handle), f"{folder}/checkpoint")
+    if dropped:
+        log_messages.warning("%d rows came more than %s late and were not counted", dropped, lateness)
+    spark.createDataFrame([(dropped,)], "dropped long").coalesce(1).write.mode("append").json(f"{folder}/too_late")
     latest = _read_sink(spark, sink, "window_start timestamp, collection string, writes long")
     return keep_one_per_key(
         latest.withColumn("_k", F.struct("window_start", "collection")), "_k", [F.col("batch").desc()]
