@@ -174,3 +174,30 @@ def test_a_rerun_without_documents_clears_the_stopped_attempt(spark, tmp_path):
     target, quarantine = str(tmp_path / "docs"), str(tmp_path / "q")
     assert feeds.load_lines(spark, feed("{}"), target, "same", quarantine).count() == 1
     assert feeds.load_lines(spark, feed("{"), target, "same", quarantine).count() == 0
+
+
+def test_bare_texts_become_one_document_a_row(spark, tmp_path):
+    texts = spark.createDataFrame([('{"a":1}',), ('{"a":1}',), (' [2] ',), ("[1] [2]",), (None,)], "content string")
+    args = [str(tmp_path / name) for name in ("docs", "q", "report")]
+    saved = feeds.save_texts(spark, texts, args[0], "texts", args[1], args[2], "raw").collect()
+    assert sorted(r.content for r in saved) == [" [2] ", '{"a":1}', '{"a":1}'] and len({r.uri for r in saved}) == 3
+    assert [tuple(r) for r in spark.read.json(args[2]).select("loaded", "quarantined").collect()] == [(3, 2)]
+
+
+def test_text_load_keeps_every_valid_feed_row(spark, small_tables):
+    from collections import Counter
+
+    from versadoc.functions.json_text import reason_of
+
+    texts = [r.content for r in spark.read.parquet(f"{small_tables}/json_feed.parquet").select("content").collect()]
+    saved = feeds.json_text_load_job(spark, small_tables).collect()
+    assert Counter(r.content for r in saved) == Counter(t for t in texts if reason_of(t) == "ok")
+    assert len({r.uri for r in saved}) == len(saved)
+
+
+def test_invoice_lines_match_their_headers(spark, small_tables):
+    from versadoc.plans import store
+
+    lines = {r.uri: r["count"] for r in export.invoice_tables_job(spark, small_tables).groupBy("uri").count().collect()}
+    headers = {r.uri: r.line_count for r in store.documents_to_rows(spark, small_tables).collect() if r.line_count and r.line_count > 0}
+    assert lines == headers and lines

@@ -122,3 +122,14 @@ def test_status_transitions_follow_versions(spark):
         pair = (hot[(v - 1) % 3], hot[v % 3])
         expected[pair] = expected.get(pair, 0) + 1
     assert got == expected
+
+
+def test_very_long_numbers_and_deep_nesting_keep_their_members(spark):
+    from versadoc.operators.documents import invoice_rows, parse_documents
+
+    long_number = '{"type":"invoice","number":"n1","amount":12.5,"extra":' + "7" * 5000 + "}"
+    deep = '{"type":"invoice","number":"n2","amount":3,"extra":' + "[" * 50_000 + "]" * 50_000 + "}"
+    rows = [("/a", 1, long_number), ("/b", 1, deep), ("/c", 1, '{"type":"invoice","n":' + "7" * 5000)]
+    versions = spark.createDataFrame(rows, "uri string, version long, content string")
+    assert {r.uri: (r.valid, r.doc_type) for r in parse_documents(versions).collect()} == {"/a": (True, "invoice"), "/b": (True, "invoice"), "/c": (False, None)}
+    assert {r.uri: (r.number, float(r.amount)) for r in invoice_rows(versions).collect()} == {"/a": ("n1", 12.5), "/b": ("n2", 3.0)}

@@ -93,3 +93,12 @@ def test_compacting_the_latest_stream(spark, tmp_path):
     current = sorted((r.uri, r.version) for r in jobs.run_latest_documents(spark, tables, folder, max_files_per_trigger=1).collect())
     compacted = jobs.compact_latest(spark, folder, str(tmp_path / "compacted"))
     assert sorted((r.uri, r.version) for r in compacted.collect()) == current == [("/a", 2), ("/b", 1)]
+
+
+def test_rows_later_than_allowed_are_counted(spark, tmp_path):
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    log = f"{tables}/doc_versions.parquet"
+    for version, day in enumerate(("10", "11", "01"), 1):
+        _append(spark, [("/a", version, ["t"], "x", "s", f"2026-01-{day} 00:00:00")], LOG_SCHEMA, log)
+        jobs.run_hourly_counts(spark, tables, folder, lateness="1 hour")
+    assert sum(r.dropped for r in spark.read.json(f"{folder}/too_late").collect()) == 1

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from decimal import MAX_EMAX, MIN_EMIN, Context, Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -123,6 +124,38 @@ def _deep_reason(body: str) -> str:
     return "trailing" if body[at:].strip(_WS) else "duplicate_key" if repeated else "ok"
 
 
+#: What :func:`parsed` keeps of a body that Spark's parser can't take: this many levels, and 30 digits of long numbers.
+_LEVELS = 200
+
+
+def _short_number(text: str) -> str:
+    """The number rounded to 30 digits; beyond a double's range, the nearest power of ten that fits."""
+    value = Context(prec=30, Emax=MAX_EMAX, Emin=MIN_EMIN).create_decimal(text).normalize()
+    if abs(value) >= Decimal("1e300"):
+        return "-1e300" if value < 0 else "1e300"
+    return format(value, "f") if -30 < value.adjusted() < 30 and value.as_tuple().exponent >= -38 else repr(float(value))
+
+
+def within_limits(text: str | None) -> str | None:
+    """A valid body with containers below ``_LEVELS`` emptied and very long numbers shortened; null for any other text."""
+    if text is None or _Checker().reason(text) != "ok":
+        return None
+    kept, depth = [], 0
+    for token in _TOKEN.finditer(_strip(text)):
+        mark, _, scalar = token.groups()
+        depth -= mark in ("}", "]")
+        if depth < _LEVELS:
+            is_long = scalar and len(scalar) > 38
+            kept.append(_short_number(scalar) if is_long else token[0])
+        depth += mark in ("{", "[")
+    return "".join(kept)
+
+
+@F.pandas_udf(T.StringType())
+def _within_limits(texts: pd.Series) -> pd.Series:
+    return pd.Series([within_limits(t) for t in texts], index=texts.index, dtype=object)
+
+
 def reason_of(text: str | None) -> str:
     """Plain-Python form of :func:`json_reason`, for tests and small inputs."""
     return _Checker().reason(text)
@@ -177,7 +210,7 @@ def paths_of(text: str | None, objects_only: bool = False) -> list[tuple[str, st
     """Distinct (path, JSON type) pairs below the root of a valid document, None for an invalid one.
 
     With ``objects_only``, a valid array document also gives None.  A document
-    nested deeper than Python's parser goes, some thousand levels, lists no paths.
+    nested deeper than Python's parser goes lists the paths of its first 200 levels.
     """
     checker = _Checker()
     if checker.reason(text) != "ok":
@@ -187,9 +220,10 @@ def paths_of(text: str | None, objects_only: bool = False) -> list[tuple[str, st
         return None
     found: set = set()
     try:
-        _walk(json.loads(body, parse_int=lambda digits: 0), "", found)
+        value = json.loads(body, parse_int=lambda digits: 0)
     except RecursionError:
-        return []
+        value = json.loads(within_limits(body), parse_int=lambda digits: 0)
+    _walk(value, "", found)
     return sorted(found)
 
 
@@ -213,8 +247,16 @@ def object_paths(texts: pd.Series) -> pd.Series:
 
 
 def parsed(text: Column | str) -> Column:
-    """The body as a variant, or null when Spark cannot parse it (use :func:`json_reason` to validate)."""
-    return F.try_parse_json(strip_padding(text))
+    """The body as a variant, or null when it is no JSON (use :func:`json_reason` to validate).
+
+    Spark's parser refuses numbers of some 1,000 digits and bodies nested about
+    as deep.  Only bodies that it refuses go to Python, which brings valid ones
+    within those limits, so that their other members can be read.
+    """
+    body = strip_padding(text)
+    value = F.try_parse_json(body)
+    refused = F.when(value.isNull() & body.rlike(r"^[{\[]"), body)
+    return F.coalesce(value, F.try_parse_json(_within_limits(refused)))
 
 
 def kind(value: Column) -> Column:
