@@ -34,8 +34,8 @@ _WORD, _SCALE = np.uint64(32), np.uint64(SCALE)
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, scaled to add up to 2 ** SCALE, none below 1."""
     symbols, counts = np.unique(ids, return_counts=True)
-    if len(symbols) > 1 << (SCALE - 1):
-        raise ValueError("too many distinct ids for one table")
+    if len(symbols) > 1 << (SCALE - 1) or symbols.max(initial=0) >= 1 << 24:
+        raise ValueError("too many or too large ids for one table")
     spare = (1 << SCALE) - len(symbols)
     scaled = 1 + (counts * (spare / max(1, counts.sum()))).astype(np.int64)
     if len(symbols):
@@ -46,8 +46,9 @@ def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def encode_block(ids: np.ndarray, symbols: np.ndarray, freqs: np.ndarray) -> bytes:
     """One block: count, checksum and word count, final states, then the words in reading order."""
     starts = np.concatenate([[0], np.cumsum(freqs, dtype=np.uint64)[:-1]]).astype(np.uint64)
-    at = np.searchsorted(symbols, ids)
-    freq, start = freqs.astype(np.uint64)[at], starts[at]
+    of_id = np.zeros((int(symbols.max(initial=0)) + 1, 2), np.uint64)
+    of_id[symbols] = np.stack([freqs, starts], axis=1)
+    freq, start = of_id[ids].T
     state, words = np.full(LANES, _LOW), []
     for first in range((len(ids) - 1) // LANES * LANES, -1, -LANES):
         f, s = freq[first : first + LANES], start[first : first + LANES]

@@ -11,6 +11,7 @@ from versadoc.llm.common import Memo
 #: Characters beside which a single space always starts a new piece: none of them is white space or joins with others.
 _PLAIN = "!-~À-ɏ"
 _CUT = re.compile(f"(?<=[{_PLAIN}]) (?=[{_PLAIN}])")
+_LINE = re.compile(f"(?<=[{_PLAIN}])\n(?=[{_PLAIN}])")
 _CLOSED = re.compile(f"[{_PLAIN}](?:.*[{_PLAIN}])?", re.DOTALL)
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Letters, then marks; apostrophes and "<" are left out, as they may begin contractions and special tokens.
@@ -24,7 +25,8 @@ class TextEncoder:
     tokenizers that keep letters apart from marks and start anew at a word.  A
     text is cut before each single space between plain characters, and every
     piece is encoded once.  Pieces with other white space at an end stay joined
-    to their neighbours.  Runs of Latin letters go straight to the BPE model;
+    to their neighbours.  A single line break between plain characters is a
+    piece of its own, and the next line starts without a space.  Runs of Latin letters go straight to the BPE model;
     everything else goes through the whole tokenizer.
     """
 
@@ -42,7 +44,9 @@ class TextEncoder:
         self._start = seen_by_model(" a").removesuffix(seen_by_model("a"))
         self._model = self._tokenizer.model
         self._letters = Memo(self._letter_run, 250_000)
-        self._marks = Memo(self._pack, 50_000)
+        self._opening = Memo(self._opening_run, 100_000) if self._start else self._letters
+        self._line_break = self._pack("\n")
+        self._marks = Memo(lambda marks: self._pack(marks) if marks else b"", 50_000)
         self._later = Memo(self._piece, 700_000)
 
     def _pack(self, text: str) -> bytes:
@@ -53,11 +57,24 @@ class TextEncoder:
         found = self._model.tokenize(self._start + letters.translate(self._as_seen))
         return b"".join([t.id.to_bytes(4, "little") for t in found])
 
+    def _opening_run(self, letters: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(letters.translate(self._as_seen))])
+
+    def _line(self, line: str) -> bytes:
+        """The ids of text that follows a line break."""
+        word = _WORD.fullmatch(line)
+        return self._opening[word[1]] + self._marks[word[2]] if word else self._pack(line)
+
     def _piece(self, piece: str) -> bytes | None:
         """The ids of a space and ``piece``, or None where they depend on the neighbours."""
         if word := _WORD.fullmatch(piece):
             return self._letters[word[1]] + self._marks[word[2]] if word[2] else self._letters[word[1]]
-        return self._pack(" " + piece) if _CLOSED.fullmatch(piece) else None
+        if not _CLOSED.fullmatch(piece):
+            return None
+        first, *lines = _LINE.split(piece)
+        if lines:
+            return self._piece(first) + b"".join([self._line_break + self._line(line) for line in lines])
+        return self._pack(" " + piece)
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
