@@ -87,10 +87,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     steps = traced.select("doc_id", F.inline(F.arrays_zip("anchor", "path", "start", "windows")))
     # Most anchors stand in one document only and are left behind after this one aggregation.
     anchors = steps.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("path") < F.max("path")).alias("branches"))
-    shared = anchors.where("first < last").select("anchor", "first", "branches")
+    # Fixed, so that the joins below have shuffles of their own and Spark can split a passage that many documents share.
+    shared = fixed(anchors.where("first < last").select("anchor", "first", "branches"))
     near = fixed(steps.join(shared, "anchor").where("branches or first < doc_id"))
     branching = near.where("branches").drop("first")
-    first = branching.groupBy("anchor", "path").agg(F.min("doc_id").alias("first"))
+    first = fixed(branching.groupBy("anchor", "path").agg(F.min("doc_id").alias("first")))
     state = near.where("not branches").unionByName(branching.join(first, ["anchor", "path"]))
     per_doc = state.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", (F.col("first") < F.col("doc_id")).alias("known"), "anchor")).alias("steps"))
     touched = stored(docs.select("doc_id", "text").join(per_doc, "doc_id"))
