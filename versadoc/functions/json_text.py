@@ -156,6 +156,26 @@ def _within_limits(texts: pd.Series) -> pd.Series:
     return pd.Series([within_limits(t) for t in texts], index=texts.index, dtype=object)
 
 
+def number_in_place(text: str, name: str, number: str) -> str:
+    """A valid object with the string value of its top-level member ``name`` replaced by ``number``; all other text is kept."""
+    depth, before, named = 0, None, False
+    for token in _TOKEN.finditer(text):
+        mark, string, _ = token.groups()
+        if named and string:
+            return text[: token.start(2)] + re.sub("^(-?)0+(?=[0-9])", r"\1", number) + text[token.end(2) :]
+        if mark != ":":
+            named = depth == 1 and string is not None and before in ("{", ",") and json.loads(string) == name
+        depth += (mark in ("{", "[")) - (mark in ("}", "]"))
+        before = mark
+    return text
+
+
+@F.pandas_udf(T.StringType())
+def with_number(texts: pd.Series, names: pd.Series, numbers: pd.Series) -> pd.Series:
+    """:func:`number_in_place` for columns."""
+    return pd.Series([number_in_place(*row) for row in zip(texts, names, numbers, strict=True)], index=texts.index, dtype=object)
+
+
 def reason_of(text: str | None) -> str:
     """Plain-Python form of :func:`json_reason`, for tests and small inputs."""
     return _Checker().reason(text)

@@ -43,8 +43,8 @@ class DocumentTable:
                 return None
             raise
 
-    def version_for(self, load: str) -> int:
-        """The version of load ``load``: the recorded one if it isn't finished, else a new, greater one.
+    def version_for(self, load: str, above: int | None = None) -> int:
+        """The version of load ``load``: the recorded one if it isn't finished, else a new one, greater than all others and ``above``.
 
         The ledger holds a row or two per load, so reading it is small.
         """
@@ -60,6 +60,7 @@ class DocumentTable:
             newest = row["newest"]
         else:
             newest = None
+        newest = max((v for v in (newest, above) if v is not None), default=None)
         version = clock_version()
         if newest is not None and version <= newest:
             version = int(newest) + 1

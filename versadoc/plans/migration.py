@@ -82,6 +82,7 @@ def migrate_rows(
     rejects: str | None = None,
     report: str | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    finish: bool = True,
 ) -> DataFrame:
     """Append ``rows`` to the document table at ``target`` as one new version; return the written documents.
 
@@ -90,7 +91,8 @@ def migrate_rows(
     written / rejected / duplicate counts.  Rerunning a ``load`` that was
     stopped replaces its version's documents, so each is there exactly once;
     after a finished load, the same name appends a new version.  ``transform``, if given, reshapes
-    the rows before anything else (``rows.transform(transform)``).
+    the rows before anything else (``rows.transform(transform)``).  Without
+    ``finish``, the caller marks the load finished.
 
     ``collection`` is one tag for every document, or an array column of the
     rows giving each document its own tags (null and empty tags dropped).
@@ -111,7 +113,8 @@ def migrate_rows(
     table.write_version(docs.select("uri", tags.alias("collections"), "content"), version)
     if report:
         migration.outcome_counts(rows, key).coalesce(1).write.mode("overwrite").json(f"{report}/load={version}")
-    table.finish(load, version)
+    if finish:
+        table.finish(load, version)
     return table.read_version(version).select("uri", "version", "collections", "content")
 
 
@@ -164,6 +167,28 @@ def relational_migration_job(spark: SparkSession, tables_dir: str, collection: s
     )
 
 
+def incremental_migration_job(spark: SparkSession, tables_dir: str, since: str = "2026-04-01T00:00:00Z", collection: str = EMPLOYEE_TAG) -> DataFrame:
+    """Load the employee rows updated before ``since``, then all others as a newer version; returns what each ``load`` wrote.
+
+    Both loads are marked finished at the end, so a rerun after a stop
+    replaces what the stopped run had written.
+    """
+    folder = job_folder(spark, "incremental_migration", tables_dir)
+    rows, earlier = _employees(spark, tables_dir), F.coalesce(F.col("updated_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    loads = []
+    for number, part in ((1, rows.where(earlier)), (2, rows.where(~earlier))):
+        written = migrate_rows(
+            spark, part, EMPLOYEE_KEY, f"{folder}/documents", f"load {number}", collection, "updated_at", f"{folder}/rejects", f"{folder}/report", finish=False
+        )
+        updated = F.concat(F.get_json_object("content", "$.updated_at"), F.lit("Z")).try_cast("timestamp")
+        loads.append(written.select("uri", F.lit(number).alias("load"), "version", "collections", "content", updated.alias("updated_at")))
+    table = DocumentTable(spark, f"{folder}/documents")
+    # The later load first: if only one is marked, the next run's second load is still the newer one.
+    for load in ("load 2", "load 1"):
+        table.finish(load, table.version_for(load))
+    return loads[0].union(loads[1])
+
+
 def tagged_load_count(spark: SparkSession, tables_dir: str, collection: str = "en") -> DataFrame:
     """Save the ``documents`` table as documents tagged by language and source, then count one collection.
 
