@@ -172,6 +172,13 @@ def test_a_name_beside_one_address_gives_it_away(spark):
     assert f"term:{begin}:{begin + 8}" in found[0] and found[100] == ""
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_name(spark):
+    # Name and address are made up for this test.
+    texts = [f"{WORDS[i]} Zanthorp z@example.org" for i in range(5)] + [f"{WORDS[0]} Zanthorp z@example.org"] * 40 + [f"{WORDS[i % 50]} {i} text" for i in range(200)]
+    found = sanitise.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("spans like '%term:%'")
+    assert found.count() == 45
+
+
 def test_mixture_flattens_shares_within_the_repeat_limit(spark):
     docs = spark.createDataFrame([(i, "w " * 50, "big" if i % 10 else "small") for i in range(2000)], "doc_id long, text string, source string")
     uses = mixing.mixture(docs, max_repeats=1.5).toPandas()

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versadoc.llm.common import fixed
+from versadoc.llm.common import fixed, stored
 from versadoc.sources.tables import read_table
 
 #: Kinds in the order that ties are sorted; ``term`` is what the corpus statistics add.
@@ -109,14 +109,16 @@ def revealing_terms(docs: DataFrame, found: DataFrame, min_texts: int = 3, min_s
     ``found`` holds doc_id, text and ``protected_spans`` as ``spans``.  A term
     beside a value counts if it stands there in ``min_texts`` different texts,
     if at least ``min_share`` of the texts with the term hold it there, and if
-    it tells at least ``min_bits`` of information about the value.
+    it tells at least ``min_bits`` of information about the value.  Copies of a
+    text count once.
     """
     beside = fixed(_neighbours(found.where(F.size("spans") > 0)))
     together = beside.groupBy("value", "term").agg(F.count_distinct("copy").alias("joint")).where(F.col("joint") >= min_texts)
     holding = beside.groupBy("value").agg(F.count_distinct("copy").alias("holding"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    texts = stored(docs.select(F.xxhash64("text").alias("copy"), "text").dropDuplicates(["copy"]))
+    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    share, total = F.col("joint") / F.col("texts"), docs.count()
+    share, total = F.col("joint") / F.col("texts"), texts.count()
     telling = (
         together.join(spread, "term").join(holding, "value")
         .where((share >= min_share) & (F.log2(share * total / F.col("holding")) >= min_bits))
