@@ -179,6 +179,14 @@ def test_copies_of_a_text_do_not_hide_a_revealing_name(spark):
     assert found.count() == 45
 
 
+def test_a_revealing_name_is_marked_wherever_it_stands(spark):
+    # Name and address are made up for this test.
+    texts = [f"{WORDS[i]} Zanthorp {'far ' * 40}z@example.org, far ZANTHORP" for i in range(5)] + ["ask Zanthorp, not Zanthorpe"] + [f"{WORDS[i % 50]} {i} far text" for i in range(200)]
+    cleaned = {r.doc_id: r.text for r in sanitise.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert cleaned[0] == f"{WORDS[0]} [TERM] {'far ' * 40}[EMAIL], far [TERM]"
+    assert cleaned[5] == "ask [TERM], not Zanthorpe" and cleaned[6] == texts[6]
+
+
 def test_mixture_flattens_shares_within_the_repeat_limit(spark):
     docs = spark.createDataFrame([(i, "w " * 50, "big" if i % 10 else "small") for i in range(2000)], "doc_id long, text string, source string")
     uses = mixing.mixture(docs, max_repeats=1.5).toPandas()

@@ -1,10 +1,11 @@
-"""Personal data: patterns for protected values, and nearby terms that give them away.
+"""Personal data: patterns for protected values, and terms that give them away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  A term
-beside such a value may reveal it as surely as the value itself, like the name
-that always stands before the same address.  How strongly is estimated from
-the corpus: the share of the term's documents that hold the value, against the
-share of all documents.  All work is in Spark expressions.
+may reveal such a value as surely as the value itself, like a name whose texts
+all hold the same address.  How strongly is estimated from the corpus: the
+share of the term's texts that hold the value, against the share of all texts.
+A revealing term counts wherever it stands, also far from the value or in a
+text without it.  All work is in Spark expressions.
 """
 
 from __future__ import annotations
@@ -90,47 +91,54 @@ def protected_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(of(n, kind) for n, kind in enumerate(PATTERNS))))
 
 
-def _neighbours(found: DataFrame, reach: int = 48) -> DataFrame:
-    """Terms within ``reach`` characters of a protected value: doc_id, copy, value, term, start, end."""
-    s = F.col("span")
-    begin = F.greatest(s["start"] - reach, F.lit(0))
-    sides = F.concat(
-        F.transform(_found(F.substring(F.col("text"), begin + 1, s["start"] - begin), TERM, 4), lambda t: F.struct(t["value"].alias("term"), (t["start"] + begin).alias("start"), (t["end"] + begin).alias("end"))),
-        F.transform(_found(F.substring(F.col("text"), s["end"] + 1, F.lit(reach)), TERM, 4), lambda t: F.struct(t["value"].alias("term"), (t["start"] + s["end"]).alias("start"), (t["end"] + s["end"]).alias("end"))),
-    )
-    rows = found.select("doc_id", "text", F.xxhash64("text").alias("copy"), F.explode("spans").alias("span"))
-    rows = rows.select("doc_id", "copy", s["value"].alias("value"), F.explode(sides).alias("t"))
-    return rows.select("doc_id", "copy", "value", F.lower("t.term").alias("term"), "t.start", "t.end")
+def _words(text: Column) -> Column:
+    """The distinct words of a text, as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, min_texts: int = 3, min_share: float = 0.5, min_bits: float = 4.0) -> DataFrame:
-    """Places of terms that give a protected value away: doc_id, start, end, term.
+def revealing_terms(texts: DataFrame, min_texts: int = 3, min_share: float = 0.5, min_bits: float = 4.0) -> DataFrame:
+    """Lower-case terms that give a protected value away, as ``term``.
 
-    ``found`` holds doc_id, text and ``protected_spans`` as ``spans``.  A term
-    beside a value counts if it stands there in ``min_texts`` different texts,
-    if at least ``min_share`` of the texts with the term hold it there, and if
-    it tells at least ``min_bits`` of information about the value.  Copies of a
-    text count once.
+    ``texts`` holds every distinct text once, with its hash as ``copy``.  A term
+    counts if it shares ``min_texts`` texts with a value, if at least
+    ``min_share`` of the texts with the term hold the value, and if it tells at
+    least ``min_bits`` of information about the value.
     """
-    beside = fixed(_neighbours(found.where(F.size("spans") > 0)))
-    together = beside.groupBy("value", "term").agg(F.count_distinct("copy").alias("joint")).where(F.col("joint") >= min_texts)
-    holding = beside.groupBy("value").agg(F.count_distinct("copy").alias("holding"))
-    texts = stored(docs.select(F.xxhash64("text").alias("copy"), "text").dropDuplicates(["copy"]))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    share, total = F.col("joint") / F.col("texts"), texts.count()
-    telling = (
-        together.join(spread, "term").join(holding, "value")
-        .where((share >= min_share) & (F.log2(share * total / F.col("holding")) >= min_bits))
-        .select("value", "term")
+    total = texts.count()
+    # No text of a pair is without its value or its term, so neither can be rarer than min_texts
+    # or more common than this and still tell min_bits.
+    possible = lambda n: F.col(n).between(min_texts, total / 2**min_bits)
+    values = fixed(texts.select("copy", F.explode(F.array_distinct(F.transform(protected_spans(F.col("text")), lambda s: s["value"]))).alias("value")))
+    holding = values.groupBy("value").agg(F.count(F.lit(1)).alias("holding")).where(possible("holding"))
+    values = stored(values.join(holding, "value"))
+    holders = values.select("copy").distinct().withColumn("holds", F.lit(1))
+    words = lambda rows, *more: rows.select("copy", *more, F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term"))
+    # Most words are left out here: too few of their texts hold any value at all.
+    spread = stored(
+        words(texts.join(holders, "copy", "left"), "holds").groupBy("term")
+        .agg(F.count(F.lit(1)).alias("texts"), F.count("holds").alias("near"))
+        .where(possible("texts") & (F.col("near") >= min_texts) & (F.col("near") >= min_share * F.col("texts")))
+    )
+    beside = words(texts.join(holders, "copy", "left_semi")).join(spread, "term")
+    together = beside.join(values, (beside["copy"] == values["copy"]) & (min_share * beside["texts"] <= values["holding"]))
+    share = F.col("joint") / F.col("texts")
+    return (
+        together.groupBy("value", "term", "texts", "holding").agg(F.count(F.lit(1)).alias("joint"))
+        .where((F.col("joint") >= min_texts) & (share >= min_share) & (F.log2(share * total / F.col("holding")) >= min_bits))
+        .select("term").distinct()
     )
-    return beside.join(telling, ["value", "term"]).select("doc_id", "start", "end", "term").distinct()
 
 
-def _all_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Per document with revealing terms: doc_id and their spans as ``terms``."""
-    span = F.struct("start", F.lit(4).alias("kind"), "end", F.col("term").alias("value"))
-    return revealing_terms(docs, found).groupBy("doc_id").agg(F.collect_list(span).cast(SPANS).alias("terms"))
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """``docs`` with their protected values as ``spans`` and every place of a revealing term as ``terms``."""
+    texts = stored(docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("copy"), "text").dropDuplicates(["copy"]))
+    telling = stored(revealing_terms(texts))
+    written = texts.select("copy", F.explode(_words(F.col("text"))).alias("word"))
+    written = stored(written.join(telling, F.lower("word") == F.col("term")).groupBy("copy").agg(F.collect_set("word").alias("written")))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("written", "|"), F.lit(r")(?!\p{L})"))
+    terms = F.when(F.col("written").isNotNull(), _found(F.col("text"), pattern, 4)).otherwise(F.array().cast(SPANS))
+    rows = docs.join(written, F.xxhash64(docs["text"]) == written["copy"], "left")
+    return rows.select(*(docs[c] for c in docs.columns), protected_spans(docs["text"]).alias("spans"), terms.alias("terms"))
 
 
 def _joined(spans: Column) -> Column:
@@ -140,12 +148,10 @@ def _joined(spans: Column) -> Column:
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: counts of each kind, a digest of the protected spans, and all spans as text."""
-    found = fixed(docs.select("doc_id", F.when(F.size(protected_spans(F.col("text"))) > 0, F.col("text")).alias("text")).withColumn("spans", protected_spans(F.col("text"))))
-    terms = _all_spans(docs, found).withColumnRenamed("doc_id", "of")
-    every = F.sort_array(F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))))
+    rows = _with_spans(docs.select("doc_id", "text"))
     count = lambda n: F.size(F.filter("spans", lambda s: s["kind"] == n)).cast("long").alias(f"n_{KINDS[n]}")
-    rows = found.drop("text").join(terms, F.col("doc_id") == F.col("of"), "left")
-    return rows.select("doc_id", *map(count, range(4)), F.sha2(_joined(F.col("spans")), 256).alias("base_sha256"), _joined(every).alias("spans"))
+    every = _joined(F.sort_array(F.concat("spans", "terms")))
+    return rows.select("doc_id", *map(count, range(4)), F.sha2(_joined(F.col("spans")), 256).alias("base_sha256"), every.alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -164,16 +170,14 @@ def _without(text: Column, spans: Column) -> Column:
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with protected values and revealing terms generalised to their kind; ``n_chars`` follows the text.
 
-    Documents without such values keep their text, null included.
+    Documents without any of them keep their text, null included.
     """
-    found = fixed(docs.select("doc_id", "text").where(F.size(protected_spans(F.col("text"))) > 0).withColumn("spans", protected_spans(F.col("text"))))
-    changed = found.join(_all_spans(docs, found), "doc_id", "left").select(
-        F.col("doc_id").alias("_of"), F.xxhash64("text").alias("_was"), _without(F.col("text"), F.sort_array(F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))))).alias("_text")
-    ).dropDuplicates(["_of", "_was"])
-    rows = docs.join(changed, (docs["doc_id"] == changed["_of"]) & (F.xxhash64(docs["text"]) == changed["_was"]), "left")
-    new = F.coalesce("_text", docs["text"])
-    own = {"text": new.alias("text")} | ({"n_chars": F.when(F.col("_text").isNull(), docs["n_chars"]).otherwise(F.length("_text")).cast(docs.schema["n_chars"].dataType).alias("n_chars")} if "n_chars" in docs.columns else {})
-    return rows.select(*(own.get(c, docs[c]) for c in docs.columns))
+    every = F.sort_array(F.concat("spans", "terms"))
+    rows = _with_spans(docs).select(*docs.columns, F.when(F.size(every) > 0, _without(F.col("text"), every)).alias("_text"))
+    own = {"text": F.coalesce("_text", "text").alias("text")}
+    if "n_chars" in docs.columns:
+        own["n_chars"] = F.coalesce(F.length("_text").cast(docs.schema["n_chars"].dataType), "n_chars").alias("n_chars")
+    return rows.select(*(own.get(c, c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
