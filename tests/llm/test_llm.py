@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import random
 import zlib
@@ -217,6 +218,14 @@ def test_log_probabilities(docs):
         assert r.n_known == sum(count[w] > 0 for w in words[r.doc_id]) and r.n_tokens == len(words[r.doc_id])
 
 
+def test_pairs_of_a_frequent_word_spread_over_partitions():
+    codes = np.stack([np.zeros(4000, np.uint32), np.arange(1, 4001, dtype=np.uint32)], 1).reshape(-1)
+    words = np.sort(backoff.mixed(np.arange(1, 4002, dtype=np.uint64)))
+    keys, first, _, place = backoff._pairs(words, codes, np.zeros(len(codes), np.int64))
+    sizes = [int((first[a:b] == 1).sum()) for a, b in itertools.pairwise(backoff._bounds(keys, 8))]
+    assert sum(sizes) == 4000 and max(sizes) < 700 and len(place) == len(codes)
+
+
 def test_top_rows_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [list(map(float, v)) for v in rng.normal(0, 0.3, (300, 12)).round(1)]

@@ -2,8 +2,9 @@
 
 Texts are gathered into chunks, and a chunk asks about each of its words and
 word pairs once.  Requests are dealt to partitions of the n-gram table by the
-hash of the word or of the pair's first word, so a partition holds every pair
-of its contexts and can discount and normalise them by itself.
+hash of the whole n-gram, so the pairs of a very frequent word spread over all
+partitions.  What a word's pairs leave to unseen ones is added up afterwards.
+Tokens stay in their chunk.
 """
 
 from __future__ import annotations
@@ -28,27 +29,27 @@ DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
 
 
-def _pack(values: np.ndarray, width: int | None = None) -> bytes:
-    """Compressed numbers, equal bytes of all of them side by side; ``width`` keeps only that many low bytes."""
-    low = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)[:, : width or values.itemsize]
-    return zstandard.compress(np.ascontiguousarray(low.T).tobytes(), 1)
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, equal bytes of all of them side by side."""
+    return zstandard.compress(np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
 
 
-def _unpack(cell: bytes, kind: type, width: int | None = None) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    low = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(width or size, -1).T
-    out = np.zeros((len(low), size), np.uint8)
-    out[:, : low.shape[1]] = low
-    return out.reshape(-1).view(kind)
+def _unpack(cell: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Good-Turing factors for counts 0 to DISCOUNTED of the distinct n-grams' ``counts``.
+def spectrum(counts: np.ndarray) -> np.ndarray:
+    """How many of the distinct n-grams' ``counts`` are 0, 1 and so on to DISCOUNTED + 1, then how many are higher."""
+    return np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+
+
+def discounts(n: np.ndarray) -> np.ndarray:
+    """Good-Turing factors for counts 0 to DISCOUNTED, from the ``spectrum`` of all n-grams.
 
     Where too few n-grams are known for a factor between 0 and 1, half a count is taken off.
     """
-    n = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
-    r = np.arange(DISCOUNTED + 1)
+    n, r = np.asarray(n, float), np.arange(DISCOUNTED + 1)
     plain = 1 - 0.5 / np.maximum(r, 1)
     with np.errstate(all="ignore"):
         top = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
@@ -57,7 +58,7 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 
 
 def backoff_log10(first: np.ndarray, pair: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """log10 probability of the second word of each row's pair after its first, for all rows of some contexts.
+    """log10 probability of the second word of each row's pair after its first, for a whole table of pairs in memory.
 
     Rows with equal ``pair`` are one pair, whose training count is the sum of
     their ``counts``; ``lower`` is the second word's own probability.  A
@@ -69,7 +70,7 @@ def backoff_log10(first: np.ndarray, pair: np.ndarray, counts: np.ndarray, lower
     count = np.bincount(row, counts, len(at)).astype(np.int64)
     _, context = np.unique(first[at], return_inverse=True)
     total = np.bincount(context, count)
-    factor = discounts(count[count > 0])
+    factor = discounts(spectrum(count[count > 0]))
     kept = count * np.where(count <= DISCOUNTED, factor[np.minimum(count, DISCOUNTED)], 1.0)
     left = total - np.bincount(context, kept)
     total, left = np.where(left < 1e-9, total + 1.0, total), np.where(left < 1e-9, 1.0, left)
@@ -84,6 +85,32 @@ def _batch(names: str, *columns: pa.Array | list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
 
+def _bounds(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where the keys of each partition begin and end among sorted ``keys``."""
+    return np.searchsorted(((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(cell: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(cell, np.uint64), dtype=np.uint64)
+
+
+def _pairs(words: np.ndarray, codes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunk's distinct pairs by hash: hashes, first words one place up (0 is the start of a text), second words; and each token's pair."""
+    before = np.concatenate([[0], codes[:-1].astype(np.int64) + 1])
+    before[np.flatnonzero(np.diff(doc, prepend=-1))] = 0
+    pairs, place = np.unique(before * len(words) + codes, return_inverse=True)
+    first, second = np.divmod(pairs, len(words))
+    keys = mixed(np.concatenate([[START], words])[first] * np.uint64(0x2545F4914F6CDD1D) + words[second])
+    order = np.argsort(keys)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return keys[order], first[order], second[order], rank[place]
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Texts by the chunk: ids and lengths of its documents, its sorted word hashes, and each token's place among them."""
 
@@ -94,11 +121,10 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             words, codes = np.unique(np.concatenate(texts), return_inverse=True)
-            steps = np.diff(words, prepend=np.uint64(0))
             learn = [zlib.crc32(str(i).encode()) % 5 != 1 for i in ids]
             sizes = [len(t) for t in texts]
             return _batch(
-                "chunk doc_ids sizes learn words codes n_learn n_all", [number], [ids], [sizes], [learn], [_pack(steps)], [_pack(codes.astype(np.uint32))],
+                "chunk doc_ids sizes learn words codes n_learn n_all", [number], [ids], [sizes], [learn], [_pack_keys(words)], [_pack(codes.astype(np.uint32))],
                 [sum(n for n, use in zip(sizes, learn, strict=True) if use)], [sum(sizes)],
             )
 
@@ -123,7 +149,7 @@ def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, codes, and each token's document and whether it is learned from."""
     sizes = np.array(row["sizes"])
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    return np.cumsum(_unpack(row["words"], np.uint64), dtype=np.uint64), _unpack(row["codes"], np.uint32), doc, np.array(row["learn"])[doc]
+    return _unpack_keys(row["words"]), _unpack(row["codes"], np.uint32), doc, np.array(row["learn"])[doc]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -139,90 +165,103 @@ def text_log_probabilities(docs: DataFrame) -> DataFrame:
     text is empty.  Returns doc_id, held_out, n_tokens, n_known (tokens found in
     training), train_tokens, ``base_score`` (word frequencies alone, half a
     count added) and ``score``, both log10.  Words never trained on share one
-    half count.  Discounts are estimated in each partition of the table; the
-    number of partitions follows the number of tokens.
+    half count.  Discounts are estimated from all pairs; the number of
+    partitions follows the number of tokens.
     """
     chunks = fixed(_chunks(docs))
     n_learn, n_all = (v or 0 for v in chunks.agg(F.sum("n_learn"), F.sum("n_all")).first())
     parts = max(1, -(-n_all // PARTITION_TOKENS))
 
-    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            words, codes, _, learn = _read(row)
-            counts, part = np.bincount(codes[learn], minlength=len(words)), mixed(words) % np.uint64(parts)
-            for p in range(parts):
-                mine = part == p
-                yield _batch("part chunk words counts", [p], [row["chunk"]], [_pack(words[mine])], [_pack(counts[mine].astype(np.uint32))])
-
-    def count_words(table: pa.Table) -> pa.Table:
-        words = [_unpack(c.as_py(), np.uint64) for c in table["words"]]
-        _, at = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(at, np.concatenate([_unpack(c.as_py(), np.uint32) for c in table["counts"]])).astype(np.uint32)
-        cells = [_pack(c) for c in np.split(total[at], np.cumsum([len(w) for w in words])[:-1])]
-        known = [int((total > 0).sum())] + [0] * (len(cells) - 1)
-        return pa.table({"chunk": table["chunk"], "part": table["part"], "known": known, "counts": pa.array(cells, pa.binary())})
-
-    asked = chunks.select("chunk", "sizes", "learn", "words", "codes").mapInArrow(ask_words, "part long, chunk long, words binary, counts binary")
-    counted = fixed(asked.groupBy("part").applyInArrow(count_words, "chunk long, part long, known long, counts binary"))
-    n_known = counted.agg(F.sum("known")).first()[0] or 0
-    whole = n_learn + 0.5 * (n_known + 1)
-
-    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             words, codes, doc, learn = _read(row)
-            count, part = np.zeros(len(words), np.uint32), mixed(words) % np.uint64(parts)
-            for answer in row["answers"]:
-                count[part == answer["part"]] = _unpack(answer["counts"], np.uint32)
-            n = len(row["sizes"])
-            base = np.bincount(doc, np.log10((count[codes] + 0.5) / whole), n)
-            known = np.bincount(doc, count[codes] > 0, n).astype(np.int64)
-            # The word before each token, one place up; place 0 is the start of a text.
-            before = np.concatenate([[0], codes[:-1].astype(np.int64) + 1])
-            before[np.flatnonzero(np.diff(doc, prepend=-1))] = 0
-            firsts = np.concatenate([[START], words])
-            first_part = (mixed(firsts) % np.uint64(parts))[before]
-            order = np.lexsort((codes, before, first_part))
-            new = np.flatnonzero(np.diff(before[order] * len(words) + codes[order], prepend=-1))
-            times, taught = np.diff(np.append(new, len(order))), np.add.reduceat(learn[order].astype(np.int64), new)
-            pair_part, token_part = first_part[order][new], first_part[order]
-            for p in range(parts):
-                (a, b), (c, d) = np.searchsorted(pair_part, [p, p + 1]), np.searchsorted(token_part, [p, p + 1])
-                head, second = before[order][new[a:b]], codes[order][new[a:b]]
-                change = np.flatnonzero(np.diff(head, prepend=-1))
+            pairs, _, _, place = _pairs(words, codes, doc)
+            for n, keys, at in ((1, words, codes), (2, pairs, place)):
+                counts, ends = np.bincount(at[learn], minlength=len(keys)), _bounds(keys, parts)
+                for p, (a, b) in enumerate(zip(ends, ends[1:])):
+                    yield _batch("n part chunk keys counts", [n], [p], [row["chunk"]], [_pack_keys(keys[a:b])], [_pack(counts[a:b])])
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = [_unpack_keys(c.as_py()) for c in table["keys"]]
+        _, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        total = np.bincount(at, np.concatenate([_unpack(c.as_py(), np.int64) for c in table["counts"]]), len(first)).astype(np.int64)
+        # The lowest bit tells one chunk of each n-gram's that it adds it to the sums of its context.
+        answer = 2 * total[at]
+        answer[first] += 1
+        cells = [_pack(c) for c in np.split(answer, np.cumsum([len(k) for k in keys])[:-1])]
+        return table.select(["n", "part", "chunk"]).append_column("counts", pa.array(cells, pa.binary())).append_column(
+            "spectrum", pa.array([spectrum(total).tolist()] + [None] * (len(cells) - 1), pa.list_(pa.int64()))
+        )
+
+    asked = chunks.select("chunk", "sizes", "learn", "words", "codes").mapInArrow(ask, "n long, part long, chunk long, keys binary, counts binary")
+    counted = fixed(asked.groupBy("n", "part").applyInArrow(count, "n long, part long, chunk long, counts binary, spectrum array<long>"))
+    sums = [F.sum(F.get("spectrum", F.lit(r))).alias(str(r)) for r in range(DISCOUNTED + 3)]
+    spectra = {row["n"]: np.array(row[1:]) for row in counted.groupBy("n").agg(*sums).collect()}
+    none = np.zeros(DISCOUNTED + 3, np.int64)
+    whole = n_learn + 0.5 * (int(spectra.get(1, none)[1:].sum()) + 1)
+    factor = discounts(spectra.get(2, none))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words, codes, doc, _ = _read(row)
+            _, first, second, place = _pairs(words, codes, doc)
+            answers = sorted(row["answers"], key=lambda a: (a["n"], a["part"]))
+            count, found = (np.concatenate([_unpack(a["counts"], np.int64) for a in answers if a["n"] == n]) for n in (1, 2))
+            count, times, adds = count >> 1, found >> 1, (found & 1).astype(bool) & (found > 1)
+            n, contexts = len(row["sizes"]), np.concatenate([[START], words])
+            # Every text has one start and one end, and every other word is followed by one.
+            total = np.concatenate([count[np.searchsorted(words, [END])], count])
+            lower, seen = np.log10((count + 0.5) / whole), times > 0
+            kept = times * np.where(times <= DISCOUNTED, factor[np.minimum(times, DISCOUNTED)], 1.0)
+            score = np.where(seen, np.log10(np.where(seen, kept, 1.0) / np.maximum(total[first], 1)), lower[second])
+            left = np.bincount(first[adds], (times - kept)[adds], len(contexts))
+            halves = np.bincount(first[adds], 2 * count[second[adds]] + 1, len(contexts)).astype(np.int64)
+            # Only pairs that need the sums of their context wait for them: unseen ones, and those of a context that may leave nothing.
+            leaves = np.bincount(first, times > kept, len(contexts)) > 0
+            waits = (total[first] > 0) & ~(seen & leaves[first])
+            wanted = np.bincount(first[waits], minlength=len(contexts)) > 0
+            index, rest = np.cumsum(wanted) - 1, np.flatnonzero(waits[place])
+            own = {
+                "doc_ids": row["doc_ids"], "sizes": row["sizes"], "learn": row["learn"], "base": np.bincount(doc, lower[codes], n), "known": np.bincount(doc, count[codes] > 0, n).astype(np.int64),
+                "score": np.bincount(doc, score[place], n), "totals": _pack(total[wanted]), "docs": _pack(doc[rest].astype(np.uint32)), "pairs": _pack((2 * index[first[place[rest]]] + seen[place[rest]]).astype(np.uint32)),
+            }
+            ends = _bounds(contexts, parts)
+            for p, (a, b) in enumerate(zip(ends, ends[1:])):
                 yield _batch(
-                    "part chunk firsts runs seconds lower taught times doc n_docs doc_ids sizes learn base known", [p], [row["chunk"]],
-                    [_pack(firsts[head[change]])], [_pack(np.diff(np.append(change, b - a)).astype(np.uint32))], [_pack(words[second], 6)],
-                    [_pack(count[second])], [_pack(taught[a:b].astype(np.uint32))], [_pack(times[a:b].astype(np.uint32))], [_pack(doc[order][c:d].astype(np.uint32))], [n],
-                    *(pa.array([v if p == row["chunk"] % parts else None], k) for v, k in zip((row["doc_ids"], row["sizes"], row["learn"], base, known), _KINDS, strict=True)),
+                    "part chunk keys left halves wanted " + " ".join(own), [p], [row["chunk"]], [_pack_keys(contexts[a:b])], [_pack(left[a:b])], [_pack(halves[a:b])], [_pack(wanted[a:b])],
+                    *(pa.array([v if p == row["chunk"] % parts else None], k) for v, k in zip(own.values(), _KINDS, strict=True)),
                 )
 
-    def score_pairs(table: pa.Table) -> pa.Table:
-        cells = lambda name, kind, width=None: [_unpack(c.as_py(), kind, width) for c in table[name]]
-        times, doc = cells("times", np.uint32), cells("doc", np.uint32)
-        first = np.concatenate([np.repeat(f, r) for f, r in zip(cells("firsts", np.uint64), cells("runs", np.uint32), strict=True)])
-        pair = mixed(first * np.uint64(0x2545F4914F6CDD1D) + np.concatenate(cells("seconds", np.uint64, 6)))
-        lower = (np.concatenate(cells("lower", np.uint32)) + 0.5) / whole
-        found = backoff_log10(first, pair, np.concatenate(cells("taught", np.uint32)), lower) if len(pair) else np.empty(0)
-        ends = np.cumsum([len(t) for t in times])
-        sums = [np.bincount(d, np.repeat(found[e - len(t) : e], t), n).tobytes() for d, t, e, n in zip(doc, times, ends, table["n_docs"].to_pylist(), strict=True)]
-        return table.select(["chunk", "doc_ids", "sizes", "learn", "base", "known"]).append_column("scores", pa.array(sums, pa.binary()))
+    def add_contexts(table: pa.Table) -> pa.Table:
+        keys = [_unpack_keys(c.as_py()) for c in table["keys"]]
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        wanted, ends = [_unpack(c.as_py(), np.bool_) for c in table["wanted"]], np.cumsum([len(k) for k in keys])[:-1]
+        for name, kind in (("left", np.float64), ("halves", np.int64)):
+            total = np.bincount(at, np.concatenate([_unpack(c.as_py(), kind) for c in table[name]])).astype(kind)[at]
+            cells = [_pack(c[w]) for c, w in zip(np.split(total, ends), wanted, strict=True)]
+            table = table.set_column(table.column_names.index(name), name, pa.array(cells, pa.binary()))
+        return table.drop_columns(["keys", "wanted"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        score = np.sum([np.frombuffer(c.as_py(), np.float64) for c in table["scores"]], 0)
+        table = table.sort_by("part")
         own = table.filter(pa.compute.is_valid(table["doc_ids"])).to_pylist()[0]
+        left, halves = (np.concatenate([_unpack(c.as_py(), kind) for c in table[name]]) for name, kind in (("left", np.float64), ("halves", np.int64)))
+        total = _unpack(own["totals"], np.int64)
+        # A context without discounted counts leaves one count.
+        full, left = np.where(left < 1e-9, total + 1, total), np.where(left < 1e-9, 1.0, left)
+        unseen = np.maximum(1 - halves / (2 * whole), 1e-300)
+        change = np.stack([np.log10(left / full / unseen), np.log10(total / full)], 1).reshape(-1)
+        score = np.array(own["score"]) + np.bincount(_unpack(own["docs"], np.uint32), change[_unpack(own["pairs"], np.uint32)], len(own["score"]))
         return pa.table({"doc_id": own["doc_ids"], "held_out": ~np.array(own["learn"]), "n_tokens": own["sizes"], "n_known": own["known"], "train_tokens": np.full(len(score), n_learn), "base_score": own["base"], "score": score})
 
-    answers = counted.groupBy("chunk").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
-    details = "doc_ids array<long>, sizes array<long>, learn array<boolean>, base array<double>, known array<long>"
-    pairs = chunks.drop("n_learn", "n_all").join(answers, "chunk").mapInArrow(
-        ask_pairs,
-        "part long, chunk long, firsts binary, runs binary, seconds binary, lower binary, taught binary, times binary, doc binary, n_docs long, " + details,
-    )
-    scored = pairs.groupBy("part").applyInArrow(score_pairs, f"chunk long, {details}, scores binary")
-    return scored.groupBy("chunk").applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    answers = counted.groupBy("chunk").agg(F.collect_list(F.struct("n", "part", "counts")).alias("answers"))
+    details = "doc_ids array<long>, sizes array<long>, learn array<boolean>, base array<double>, known array<long>, score array<double>, totals binary, docs binary, pairs binary"
+    weighed = chunks.drop("n_learn", "n_all").join(answers, "chunk").mapInArrow(weigh, "part long, chunk long, keys binary, left binary, halves binary, wanted binary, " + details)
+    summed = weighed.groupBy("part").applyInArrow(add_contexts, "part long, chunk long, left binary, halves binary, " + details)
+    return summed.groupBy("chunk").applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-_KINDS = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.float64()), pa.list_(pa.int64()))
+_KINDS = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.float64()), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.binary(), pa.binary(), pa.binary())
 
 
 def document_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
