@@ -226,6 +226,23 @@ def test_pairs_of_a_frequent_word_spread_over_partitions():
     assert sum(sizes) == 4000 and max(sizes) < 700 and len(place) == len(codes)
 
 
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    # One word is a third of all tokens; chunks and partitions are far smaller than its pairs.
+    rng = random.Random(8)
+    texts = [" ".join(w for _ in range(rng.randint(1, 60)) for w in (rng.choice(WORDS[: rng.choice([3, 20, 63])]), rng.choice(WORDS), "the")) for _ in range(150)] + ["always so " * 9, None]
+    monkeypatch.setattr(backoff, "CHUNK_TOKENS", 700)
+    monkeypatch.setattr(backoff, "PARTITION_TOKENS", 1500)
+    rows = backoff.text_log_probabilities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    pairs = [(i, a, b) for i, t in enumerate(texts) for a, b in zip(["<", *(t or "").split()], [*(t or "").split(), ">"])]
+    learn = np.array([zlib.crc32(str(i).encode()) % 5 != 1 for i, _, _ in pairs])
+    ids = {w: n for n, w in enumerate({w for _, *ws in pairs for w in ws})}
+    doc, first, second = np.array([(i, ids[a], ids[b]) for i, a, b in pairs]).T
+    count = np.bincount(second[learn], minlength=len(ids))
+    lower = (count + 0.5) / (learn.sum() + 0.5 * ((count > 0).sum() + 1))
+    expected = np.bincount(doc, backoff.backoff_log10(first, first * len(ids) + second, learn, lower[second]))
+    assert len(rows) == len(texts) and all(r.score == pytest.approx(expected[r.doc_id]) for r in rows)
+
+
 def test_top_rows_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [list(map(float, v)) for v in rng.normal(0, 0.3, (300, 12)).round(1)]
