@@ -1,10 +1,10 @@
-"""Removing long passages that an earlier document already holds, by de Bruijn compaction.
+"""Removing long passages that an earlier document already holds, by minimizer fingerprints.
 
-Short runs of words (k-mers) are the edges of a de Bruijn graph.  In every
-window of 50 words the k-mer with the smallest hash is its anchor, so equal
-windows have equal anchors.  Consecutive windows with one anchor form a path.
-Where an anchor always stands in the same path, the path doesn't branch and is
-compared as a whole; only windows of branching paths are compared one by one.
+In every window of 50 words the short run of words (k-mer) with the smallest
+hash is its anchor, the minimizer, so equal windows have equal anchors.
+Consecutive windows with one anchor form a path.  Where an anchor always stands
+in the same path, the path doesn't branch and is compared as a whole; only
+windows of branching paths are compared one by one.
 """
 
 from __future__ import annotations
