@@ -243,6 +243,11 @@ def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
     assert len(rows) == len(texts) and all(r.score == pytest.approx(expected[r.doc_id]) for r in rows)
 
 
+def test_query_groups_stay_bounded():
+    assert [top_rows.query_groups(n) for n in (0, 64, 65, 1000)] == [1, 1, 2, 8]
+    assert all(n / top_rows.query_groups(n) <= top_rows.BLOCK_ROWS for n in (10**5, 10**6, 10**8))
+
+
 def test_top_rows_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [list(map(float, v)) for v in rng.normal(0, 0.3, (300, 12)).round(1)]

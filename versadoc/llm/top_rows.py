@@ -121,6 +121,11 @@ def _rows_in(bitmap: np.ndarray) -> np.ndarray:
     return words[at] * 64 + bit
 
 
+def query_groups(n_queries: int) -> int:
+    """Into how many groups queries are gathered for each block: 8 if there are enough, and no more queries in one than rows in a block on average."""
+    return max(1, min(8, -(-n_queries // BATCH)), -(-n_queries // BLOCK_ROWS))
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = 5, steps: int = 256) -> DataFrame:
     """The ``k`` highest inner products for every vector that meets the SQL condition ``is_query``.
 
@@ -136,11 +141,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, steps: int = 256) ->
     rows = fixed(vectors.where(usable).select("vec_id", whole.alias("x"), F.expr(is_query).alias("asks")))
     n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     n_blocks, n_batches = max(1, -(-n_rows // BLOCK_ROWS)), max(1, -(-n_queries // BATCH))
+    turns = query_groups(n_queries)
     in_groups = lambda n, seed: F.pmod(F.xxhash64("vec_id", "x", F.lit(seed)), F.lit(n)).cast("int")
     pack = F.struct("vec_id", "x")
     blocks = rows.groupBy(in_groups(n_blocks, 1).alias("block")).agg(F.collect_list(pack).alias("rows"))
     batches = rows.where("asks").groupBy(in_groups(n_batches, 2).alias("batch")).agg(F.collect_list(pack).alias("queries"))
-    visits = batches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).groupBy("block", (F.col("batch") % 8).alias("turn")).agg(F.flatten(F.collect_list("queries")).alias("queries"))
+    visits = batches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).groupBy("block", (F.col("batch") % turns).alias("turn")).agg(F.flatten(F.collect_list("queries")).alias("queries"))
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = lambda cell: (np.array([r["vec_id"] for r in cell], np.int64), _padded([np.array(r["x"], np.int64) for r in cell]))
@@ -151,7 +157,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, steps: int = 256) ->
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
-    hits = visits.join(blocks, "block").select("rows", "queries").repartition(n_blocks * min(8, n_batches)).mapInArrow(search, "query_id long, vec_id long, score long")
+    hits = visits.join(blocks, "block").select("rows", "queries").repartition(n_blocks * turns).mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
