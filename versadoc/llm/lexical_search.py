@@ -242,7 +242,9 @@ def search(index: DataFrame, items: DataFrame, top: int = 50) -> DataFrame:
         columns = [np.repeat(np.array(list(best), np.int64), [len(b[0]) for b in best.values()])] + [np.concatenate([np.empty(0, np.int64), *(b[k] for b in best.values())]) for k in (0, 1)]
         return pa.table(columns, names=["item_id", "doc_id", "score"])
 
-    found = lists.union(heads).groupBy("shard", "part").applyInArrow(run, "item_id long, doc_id long, score long")
+    # A task per group: the lists are small beside the work on them, so Spark would put too many together.
+    dealt = lists.union(heads).repartition(max(1, heads.count()), "shard", "part")
+    found = dealt.groupBy("shard", "part").applyInArrow(run, "item_id long, doc_id long, score long")
     named = lambda c: F.when(F.col(c) != _NO_ID, F.col(c)).alias(c)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select(named("item_id"), "rank", named("doc_id"), "score")

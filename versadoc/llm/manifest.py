@@ -70,7 +70,8 @@ class Manifest:
         self.path, self.spark = path, leaves.sparkSession
         self.heights, roots, step = 0, [], leaves
         while True:
-            sizes = step.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
+            # Stored, so that Spark knows how few trees there are and leaves the rows of a large one where they are.
+            sizes = stored(step.groupBy("tree").agg(F.count(F.lit(1)).alias("size")))
             step = fixed(step.join(sizes, "tree").select("tree", "rank", "digest", "size"))
             roots.append(step.where("size = 1").select("tree", "digest", F.lit(self.heights).alias("height")))
             if step.where("size > 1").isEmpty():
