@@ -74,3 +74,13 @@ def test_repair_job_writes_one_newer_version(spark, small_tables):
     rows = repair.invoice_amount_repair_job(spark, small_tables).collect()
     assert rows and len({r.version for r in rows}) == 1 and all(r.version > r.old_version for r in rows)
     assert all(json.loads(r.content.strip().lstrip("\ufeff"))["amount"] == r.amount for r in rows)
+
+
+def test_a_second_repair_finds_only_what_came_since(spark, tmp_path):
+    schema = "uri string, version long, collections array<string>, content string"
+    log = str(tmp_path / "store" / "log")
+    spark.createDataFrame([("/a", 1, [], '{"type":"invoice","amount":"4"}'), ("/b", 2, [], "{}")], schema).write.parquet(log)
+    assert [r.uri for r in repair.repair_store(spark, str(tmp_path)).collect()] == ["/a"]
+    assert repair.repair_store(spark, str(tmp_path)).count() == 0
+    spark.createDataFrame([("/b", 3, [], '{"type":"invoice","amount":"5"}')], schema).write.mode("append").parquet(log)
+    assert [r.uri for r in repair.repair_store(spark, str(tmp_path)).collect()] == ["/b"]

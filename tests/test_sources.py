@@ -1,34 +1,34 @@
 """Source helpers: JDBC key ranges cover every key once; tables stream from a file or a folder."""
 
-import re
-
+import duckdb
 import pytest
 
-from versadoc.sources.jdbc import key_range_predicates
+from versadoc.sources.jdbc import even_cuts, key_cells, key_range_predicates
 from versadoc.sources.streams import stream_table
 
 
-def _covering(predicates, key):
-    found = []
-    for p in predicates:
-        m = re.fullmatch(rf"{re.escape(key)} >= (-?\d+) AND {re.escape(key)} < (-?\d+)", p)
-        if m:
-            found.append((int(m.group(1)), int(m.group(2))))
-    return found
-
-
-@pytest.mark.parametrize("low,high,slices", [(1, 100, 4), (5, 5, 8), (-10, 3, 3), (0, 1_000_000, 7), (1, 3, 10)])
-def test_ranges_cover_each_key_once(low, high, slices):
-    preds = key_range_predicates('"id"', low, high, slices)
-    assert preds[-1] == '"id" IS NULL'
-    ranges = _covering(preds[:-1], '"id"')
-    assert len(ranges) == len(preds) - 1 <= slices
-    for key in list(range(low, min(high, low + 500) + 1)) + [high]:
-        assert sum(lo <= key < hi for lo, hi in ranges) == 1
-
-
-def test_empty_table_reads_only_null_keys():
-    assert key_range_predicates("id", None, None, 4) == ["id IS NULL"]
+KEYS = {
+    "even": list(range(1, 1001)),
+    "crowded": [*range(10**9, 10**9 + 9000), *range(-500, 500), *range(0, 10**12, 10**9)],
+    "one key": [7] * 900 + [None] * 5,
+    "a heavy key": [*range(100), *[50] * 700, *range(10**6, 10**6 + 100)],
+    "few": [3, -8],
+    "none": [None, None],
+}
+
+
+@pytest.mark.parametrize("name", KEYS)
+@pytest.mark.parametrize("slices", [1, 7, 16])
+def test_slices_are_about_equal_and_cover_each_row_once(name, slices):
+    keys, db = KEYS[name], duckdb.connect()
+    db.execute("CREATE TABLE t (id BIGINT)")
+    db.execute("INSERT INTO t SELECT unnest(?::BIGINT[])", [keys])
+    cells = key_cells(lambda query: [tuple(v or 0 for v in row) for row in db.execute(query).fetchall()], "t", "id", slices)
+    *ranges, no_key = key_range_predicates("id", even_cuts(cells, slices))
+    sizes = [db.execute(f"SELECT count(*), count(DISTINCT id) FROM t WHERE {where}").fetchone() for where in ranges]
+    keyed = sum(k is not None for k in keys)
+    assert no_key == "id IS NULL" and len(ranges) <= slices and sum(n for n, _ in sizes) == keyed
+    assert all(n <= 2 * -(-keyed // slices) or different == 1 for n, different in sizes)
 
 
 def test_stream_single_file_and_folder_tables(spark, tmp_path):

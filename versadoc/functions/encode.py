@@ -57,8 +57,8 @@ def string_valued_json(df: DataFrame, columns: Sequence[str] | None = None) -> C
     return F.to_json(F.struct(*members))
 
 
-def typed_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """JSON object that keeps value types; null members are kept as null."""
+def typed_json(df: DataFrame, columns: Sequence[str] | None = None, more: Sequence[Column] = ()) -> Column:
+    """JSON object that keeps value types; null members are kept as null.  ``more`` holds further, named members."""
     names = list(columns or df.columns)
     members = []
     for c in names:
@@ -66,7 +66,7 @@ def typed_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
         if isinstance(_field(df, c), T.TimestampType):
             value = F.date_format(utc_wall_clock(value), ISO_UTC)
         members.append(value.alias(c))
-    return F.to_json(F.struct(*members), TYPED_JSON_OPTIONS)
+    return F.to_json(F.struct(*members, *more), TYPED_JSON_OPTIONS)
 
 
 def minted_uri(*parts: str | Column, prefix: str = "/loads/") -> Column:

@@ -85,6 +85,22 @@ def running_max(df: DataFrame, order_by: Sequence[str | Column], value: str, nam
     return local.join(carried, _PID).select(*df.columns, F.greatest("_local", "_carry").alias(name))
 
 
+def following(df: DataFrame, key: str, order: str, name: str = "following", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the whole next row of the same ``key`` in ``order``, as a struct; null for a key's last row.
+
+    Equivalent to ``lead`` in a window by ``key``, but a key's rows may lie in
+    many range partitions.  Only the first row of each partition is looked up
+    from the one before it.
+    """
+    ranged = _range_split(df, [F.col(key), F.col(order)], num_partitions)
+    whole = F.struct(*df.columns)
+    near = ranged.withColumn("_near", F.lead(whole).over(Window.partitionBy(_PID, key).orderBy(order)))
+    firsts = ranged.groupBy(_PID).agg(F.min_by(whole, F.struct(key, order)).alias("_first"))
+    after = firsts.select(_PID, F.lead("_first").over(Window.orderBy(_PID)).alias("_after"))
+    far = F.when(F.col(f"_after.{key}") == F.col(key), F.col("_after"))
+    return near.join(after, _PID).select(*df.columns, F.coalesce("_near", far).alias(name))
+
+
 def asof_merge(
     requests: DataFrame,
     versions: DataFrame,

@@ -67,6 +67,10 @@ class DocumentTable:
         self._record(load, version, finished=False)
         return version
 
+    def loads(self) -> DataFrame:
+        """The name of the load that wrote each version, as ``load`` and ``version``."""
+        return self.spark.read.schema(LEDGER_SCHEMA).json(self.ledger_path).select("load", "version").distinct()
+
     def _record(self, load: str, version: int, finished: bool) -> None:
         entry = self.spark.createDataFrame([(load, version, finished)], "load string, version long, finished boolean")
         entry.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self.ledger_path)

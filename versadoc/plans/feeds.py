@@ -96,12 +96,12 @@ def feed_target_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, feed: DataFrame, target: str, load: str, quarantine: str, report: str | None = None) -> DataFrame:
-    """Load valid feed lines as new documents of one version of ``target``; return that version's documents.
+    """Add valid feed lines to ``target`` as one new version; return that version's documents.
 
     Invalid lines go to ``quarantine`` with their reason.  Lines whose
-    ``feed_id`` is already in the table under another version are skipped, and
-    a rerun of the same ``load`` replaces its own version, so no ``feed_id`` is
-    ever loaded twice.
+    ``feed_id`` is already in the table are left alone, and only a ``load``
+    that was stopped replaces what it had written, so no ``feed_id`` is ever
+    loaded twice and no load changes another's documents.
     """
     table = DocumentTable(spark, target)
     version = table.version_for(load)
@@ -118,30 +118,41 @@ def load_lines(spark: SparkSession, feed: DataFrame, target: str, load: str, qua
         table.write_version(docs, version)
         if report:
             write_load_report(spark, f"{report}/load={version}", feed, checked, table.read_version(version))
+        table.finish(load, version)
     finally:
         checked.unpersist()
     return table.read_version(version).select(*DOC_COLUMNS)
 
 
 def write_load_report(spark: SparkSession, path: str, feed: DataFrame, checked: DataFrame, loaded: DataFrame) -> None:
-    """One-row report of a load: lines loaded, quarantined, and repeats dropped."""
-    raw = feed.agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("feed_id").alias("ids")).first()
-    quarantined = checked.where(F.col("reason") != "ok").count()
-    row = (loaded.count(), quarantined, raw["lines"] - raw["ids"])
-    spark.createDataFrame([row], "loaded long, quarantined long, repeats_dropped long").coalesce(1).write.mode("overwrite").json(path)
+    """One-row report of a load: lines loaded, quarantined, there from earlier loads, and repeats dropped."""
+    lines, done = feed.count(), loaded.count()
+    ids, valid = checked.agg(F.count(F.lit(1)), F.count(F.when(F.col("reason") == "ok", True))).first()
+    row = (done, ids - valid, valid - done, lines - ids)
+    schema = "loaded long, quarantined long, already_there long, repeats_dropped long"
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").json(path)
 
 
 def json_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the feed's valid JSON lines as documents under minted URIs, tagged as requested."""
+    """Add the feed's valid JSON lines to a document table under minted URIs, tagged as requested; return the whole table."""
     folder = job_folder(spark, "json_load", tables_dir)
-    return load_lines(
-        spark,
-        _feed(spark, tables_dir),
-        target=f"{folder}/documents",
-        load=f"json_feed:{tables_dir}",
-        quarantine=f"{folder}/quarantine",
-        report=f"{folder}/report",
-    )
+    target = f"{folder}/documents"
+    load_lines(spark, _feed(spark, tables_dir), target, f"json_feed:{tables_dir}", f"{folder}/quarantine", f"{folder}/report")
+    return DocumentTable(spark, target).read().select(*DOC_COLUMNS)
+
+
+def feed_append_job(spark: SparkSession, tables_dir: str, split_at: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    """Load the feed in three drops into one table: lines received before ``split_at``, those from then on, and all again.
+
+    Returns the table with the number of the ``load`` that brought each
+    document; the last one finds nothing new.
+    """
+    folder, feed = job_folder(spark, "feed_append", tables_dir), _feed(spark, tables_dir)
+    early = F.col("received_at") < F.lit(split_at).cast("timestamp")
+    for number, lines in enumerate((feed.where(early), feed.where(~early), feed), 1):
+        load_lines(spark, lines, f"{folder}/documents", str(number), f"{folder}/quarantine", f"{folder}/report")
+    table = DocumentTable(spark, f"{folder}/documents")
+    return table.read().join(table.loads(), "version").select("feed_id", F.col("load").cast("int").alias("load"), "uri", "version", "collections", "content")
 
 
 def merge_pairs(store_current: DataFrame, feed: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:

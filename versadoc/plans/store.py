@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versadoc.operators import batching, collections, documents, history, layout, lookups, snapshot
+from versadoc.operators import batching, collections, documents, history, layout, lookups, rates, snapshot
 from versadoc.sources.tables import read_layout, read_table, read_versions
 
 #: Default pinned snapshot: version stamp of 2026-04-01 00:00 UTC in 10 ns units.
@@ -215,6 +215,12 @@ def documents_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.invoice_rows(_versions(spark, tables_dir))
 
 
+def invoice_eur_job(spark: SparkSession, tables_dir: str, rates_uri: str = "/rates/current.json") -> DataFrame:
+    """Every current invoice in euros, at the rates in force when it was written."""
+    versions = _versions(spark, tables_dir)
+    return rates.converted(documents.invoice_amounts(versions), rates.exchange_rates(versions, rates_uri))
+
+
 def invoice_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How invoices move between statuses from one version to the next, counted per (from, to)."""
     return documents.status_transitions(_versions(spark, tables_dir))
