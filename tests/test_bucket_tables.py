@@ -147,3 +147,23 @@ def test_indexed_search_equals_parsing_every_body(spark, tables):
     fits = "status in ('open', 'draft') and customer_country in ('DE', 'FR') and amount >= 1000 and amount < 5000"
     expected = {(r.uri, r.amount) for r in invoice_rows(read_versions(spark, tables)).where(fits).collect()}
     assert {(r.uri, r.amount) for r in member_index.member_index_job(spark, tables).collect()} == expected
+
+
+def test_a_short_list_of_uris_reads_few_rows(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path / "t"), buckets=4)
+    # In no order, so that only Bloom filters can tell where a URI isn't; small files stand for parts of large ones.
+    rows = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 256).alias("uri"), "id").repartition(40)
+    with_conf = {"spark.sql.files.maxRecordsPerFile": "500"}
+    for name, value in with_conf.items():
+        spark.conf.set(name, value)
+    try:
+        table.write("first", rows, sort=("id",))
+    finally:
+        for name in with_conf:
+            spark.conf.unset(name)
+    uris = [rows.where(f"id = {k}").first().uri for k in (5, 39_000)]
+    found = table.fetch([*uris, "none"])
+    assert sorted(r.id for r in found.collect()) == [5, 39_000]
+    plan = found._jdf.queryExecution().executedPlan()
+    scan = plan.collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() < 4_000

@@ -102,3 +102,11 @@ def test_rows_later_than_allowed_are_counted(spark, tmp_path):
         _append(spark, [("/a", version, ["t"], "x", "s", f"2026-01-{day} 00:00:00")], LOG_SCHEMA, log)
         jobs.run_hourly_counts(spark, tables, folder, lateness="1 hour")
     assert sum(r.dropped for r in spark.read.json(f"{folder}/too_late").collect()) == 1
+
+
+def test_a_stream_without_its_checkpoint_loads_nothing_twice(spark, small_tables, tmp_path):
+    first = jobs.run_feed_ingest(spark, small_tables, str(tmp_path / "a")).collect()
+    # The document table stays, the checkpoint doesn't.
+    (tmp_path / "b").mkdir()
+    (tmp_path / "a" / "documents").rename(tmp_path / "b" / "documents")
+    assert sorted(map(str, jobs.run_feed_ingest(spark, small_tables, str(tmp_path / "b")).collect())) == sorted(map(str, first))

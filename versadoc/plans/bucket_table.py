@@ -65,6 +65,11 @@ class BucketTable:
             raise ValueError(f"no rows to read in {self.path}")
         return self.spark.read.option("basePath", self.path).parquet(*folders).drop("generation", "state", "bucket")
 
+    def fetch(self, uris: list[str], past: bool = False) -> DataFrame:
+        """The rows of a short list of URIs: their buckets only, where Bloom filters rule out most parts of the files."""
+        asked = self.spark.createDataFrame([(uri,) for uri in uris], "uri string")
+        return self.read(self.touched(asked), past).where(F.col("uri").isin(uris))
+
     def write(self, load: str, rows: DataFrame, past: Column | None = None, sort: tuple[str, ...] = ()) -> None:
         """Make ``rows`` the current rows of the buckets they fall into, except those that are ``past``, which are added.
 
@@ -74,7 +79,8 @@ class BucketTable:
         state = F.lit("current") if past is None else F.when(past, "past").otherwise("current")
         dealt = rows.withColumn("state", state).withColumn("bucket", self.bucket()).hint("rebalance", "state", "bucket")
         out = f"{self.path}/generation={generation}"
-        dealt.sortWithinPartitions("state", "bucket", *sort).write.partitionBy("state", "bucket").parquet(out)
+        writer = dealt.sortWithinPartitions("state", "bucket", *sort).write.partitionBy("state", "bucket")
+        writer.option("parquet.bloom.filter.enabled#uri", "true").option("parquet.bloom.filter.adaptive.enabled", "true").parquet(out)
         # Partition folders are all that this reads.
         written = self.spark.read.parquet(out).select("state", "bucket").distinct().collect() if self._any(out) else []
         by_state = [sorted(int(row["bucket"]) for row in written if row["state"] == name) for name in ("current", "past")]

@@ -27,9 +27,11 @@ log_messages = logging.getLogger(__name__)
 
 #: Rows may arrive this late (event time behind the newest seen) and still be counted.
 DEFAULT_LATENESS = "24 hours"
+#: A feed line that is delivered again within this time is loaded once; its id is then forgotten.
+REPEATS_WITHIN = "30 days"
 #: Layout of the streams' state and sinks; a change that old checkpoints cannot resume raises it,
 #: so the jobs start in fresh folders instead of failing on incompatible state.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -74,13 +76,19 @@ def ingest_feed_batch(spark: SparkSession, target: str, quarantine: str) -> Call
     """Micro-batch handler: quarantine invalid lines and load the valid ones as one version.
 
     The stream has already dropped every ``feed_id`` seen in an earlier batch.
-    Each batch's version is recorded per batch id, so a replayed batch
-    rewrites the same version instead of adding one.
+    Each batch's version is recorded under the stream's id and the batch's
+    number, so a replayed batch rewrites its own version, and a stream that
+    starts anew, with its checkpoint lost, overwrites none.  It loads no line
+    that the table has already.
     """
     table = DocumentTable(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = table.version_for(f"batch-{batch_id}")
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        version = table.version_for(f"{stream}-{batch_id}")
+        if batch_id == 0 and table.exists():
+            loaded = table.read().where(F.col("version") != version).select("feed_id")
+            batch = batch.join(loaded, "feed_id", "left_anti")
         checked = feeds.checked_lines(batch).persist()
         try:
             bad = checked.where(F.col("reason") != "ok").select("feed_id", "reason", "source_file", "line_no", "content")
@@ -94,13 +102,17 @@ def ingest_feed_batch(spark: SparkSession, target: str, quarantine: str) -> Call
     return handle
 
 
-def run_feed_ingest(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_feed_ingest(
+    spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None, repeats_within: str = REPEATS_WITHIN
+) -> DataFrame:
     """Ingest ``json_feed`` as a stream into the document table under ``folder``; return all loaded documents.
 
-    Repeated lines are dropped by the stream itself (state keyed by
-    ``feed_id``), so a line repeated in a later batch is never loaded twice.
+    Lines repeated within ``repeats_within`` are dropped by the stream itself.
+    It goes by the time a line is read, so no line is too late, and the ids it
+    remembers are those of that time only.
     """
-    lines = stream_table(spark, tables_dir, "json_feed", max_files_per_trigger).dropDuplicates(["feed_id"])
+    lines = stream_table(spark, tables_dir, "json_feed", max_files_per_trigger).withColumn("_read_at", F.current_timestamp())
+    lines = lines.withWatermark("_read_at", repeats_within).dropDuplicatesWithinWatermark(["feed_id"]).drop("_read_at")
     handler = ingest_feed_batch(spark, f"{folder}/documents", f"{folder}/quarantine")
     _drain(lines.writeStream.foreachBatch(handler), f"{folder}/checkpoint")
     table = DocumentTable(spark, f"{folder}/documents")
