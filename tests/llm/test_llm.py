@@ -278,3 +278,36 @@ def test_empty_tables(docs, labels, spark):
         top_rows.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true"),
     ):
         assert result.count() == 0
+
+
+def test_unrelated_long_texts_share_no_band():
+    rng, minhash = np.random.default_rng(3), near_duplicates.CirculantMinHash()
+    keys = [set(minhash.band_keys(minhash.signature(rng.integers(0, 2**63, 300_000).astype(np.uint64))).tolist()) for _ in range(12)]
+    assert not any(a & b for a, b in itertools.combinations(keys, 2))
+
+
+def test_texts_under_one_id_are_told_apart(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join(rng.choice(WORDS) for _ in range(80))
+    base, other = prose(), prose()
+    rows = [(1, base), (2, f"{base} more"), (2, other), (3, None), (3, other), (None, prose()), (4, base)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").withColumn("copy", F.lit(1)))
+    assert kept.columns == ["doc_id", "text", "copy"]
+    assert sorted((str(r.doc_id), r.text) for r in kept.select("doc_id", "text").fillna("").collect()) == sorted((str(i), t or "") for i, t in [rows[0], rows[2], rows[3], rows[5]])
+
+
+def test_a_rare_class_still_trains_the_classifier(spark):
+    rng = random.Random(8)
+    text = lambda good: " ".join(rng.choice(WORDS) + ("" if good else "###") for _ in range(40))
+    # Some ids are repeated, and one text has many copies.
+    low, copied = set(range(0, 4000, 200)), text(True)
+    rows = [(i, copied if i % 4 == 1 else text(i not in low), "en", "s") for i in range(4000)] + [(i, text(False), "en", "s") for i in range(5000, 5050)] + [(200, text(False), "en", "s")] * 30
+    labels = spark.createDataFrame([(i, int(i not in low)) for i in range(4000)], "doc_id long, quality int")
+    scored = cotraining.quality_scores(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), labels, sample=200).collect()
+    assert len(scored) == len(rows) and sum(r.kept == (r.doc_id not in low and r.doc_id < 5000) for r in scored) > 0.99 * len(rows)
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "w " * 50, "big" if i % 10 else "small", i, i) for i in range(200)], "doc_id long, text string, source string, times long, col long")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and mixed.select("times").distinct().count() == 200 and mixed.count() > 200

@@ -8,8 +8,9 @@ other.  Both are then calibrated on labelled documents that neither has seen.
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versadoc.llm.common import utf8
+from versadoc.llm.common import fixed, utf8
 from versadoc.sources.tables import read_table
 
 PAIRS, NAMES, LAYOUT = 1024, 24, 7
+_ENDS = pa.schema([("end", pa.int32()), ("odds", pa.float64()), ("doc_id", pa.int64()), ("x", pa.binary())])
 
 
 def text_view(text: bytes) -> np.ndarray:
@@ -96,33 +98,26 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int, ridge: float) -> np.ndar
     return w
 
 
-def co_train(text: np.ndarray, page: np.ndarray, quality: np.ndarray, rounds: int = 4, each: int = 200) -> tuple[View, View]:
-    """Fit both views; ``quality`` is 0, 1 or -1 for an unlabelled row.
+def co_train(x: np.ndarray, quality: np.ndarray, surest: Callable[[tuple[View, View]], list[tuple[np.ndarray, np.ndarray]]], rounds: int = 4) -> tuple[View, View]:
+    """Fit both views on the features ``x`` of labelled rows, whose ``quality`` is 0 or 1.
 
-    Every fifth labelled row is kept for calibration.  In each round each view
-    hands the other its ``each`` surest unlabelled rows, in the proportion of
-    the classes among the labelled ones.
+    Every fifth row of each class is kept for calibration.  After each round,
+    ``surest`` gives for each view the rows it is surest of, with the classes
+    it sees in them; the other view learns from them too.
     """
-    known = np.flatnonzero(quality >= 0)
-    held, learn = known[::5], np.setdiff1d(known, known[::5])
-    views, given = (text, page), [quality.copy(), quality.copy()]
-    for labels in given:
-        labels[held] = -2
-    good = (quality[learn] == 1).mean()
-    for turn in range(rounds + 1):
-        fitted = [View.fit(x[labels >= 0], labels[labels >= 0]) for x, labels in zip(views, given, strict=True)]
-        if turn == rounds:
-            break
-        for own, other in ((0, 1), (1, 0)):
-            free = np.flatnonzero(given[other] == -1)
-            order = free[np.argsort(fitted[own].log_odds(views[own][free]), kind="stable")]
-            n_good = min(round(each * good), len(order) // 2)
-            n_low = min(each - round(each * good), len(order) // 2)
-            given[other][order[len(order) - n_good :]] = 1
-            given[other][order[:n_low]] = 0
-    for view, x in zip(fitted, views, strict=True):
-        view.calibrate(x[held], quality[held])
-    return fitted[0], fitted[1]
+    parts = lambda rows: (rows[:, : PAIRS + 2], rows[:, PAIRS + 2 :])
+    held = np.concatenate([np.flatnonzero(quality == c)[::5] for c in (0, 1)])
+    learn = np.setdiff1d(np.arange(len(quality)), held)
+    given = [(x[learn], quality[learn])] * 2
+    fit = lambda: tuple(View.fit(parts(rows)[own], classes) for own, (rows, classes) in enumerate(given))
+    fitted = fit()
+    for _ in range(rounds):
+        for own, (rows, classes) in enumerate(surest(fitted)):
+            given[1 - own] = np.concatenate([given[1 - own][0], rows]), np.concatenate([given[1 - own][1], classes])
+        fitted = fit()
+    for view, part in zip(fitted, parts(x[held]), strict=True):
+        view.calibrate(part, quality[held])
+    return fitted
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -134,17 +129,25 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             yield batch, np.stack([text_view(t) for t in texts]), np.stack([page_view(*p) for p in pages])
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 6000, keep_above: float = 0.5) -> DataFrame:
+def _unpacked(rows: list) -> np.ndarray:
+    return np.array([np.frombuffer(r["x"], np.float16) for r in rows], np.float32).reshape(len(rows), PAIRS + 2 + NAMES + LAYOUT)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 6000, keep_above: float = 0.5, each: int = 200) -> DataFrame:
     """Score every document: doc_id, ``text_score``, ``page_score``, ``score`` (all probabilities of good quality) and ``kept``.
 
-    The classifier is fitted on at most ``sample`` labelled and as many other
-    documents, chosen by a hash of their ids; all rows are scored.  Rows with a
-    null quality count as unlabelled.  Without labels of both classes every
-    document scores 0.5 and is kept.
+    The classifier is fitted on at most ``sample`` labelled documents, half of
+    them of each class, chosen by a hash of their ids.  In each round, each
+    view goes through all other documents and hands the ``each`` surest to the
+    other view, in the proportion of the classes among all labels.  Rows with a
+    null quality count as unlabelled, and of repeated ids one row is learned
+    from.  With fewer than 10 documents of either class, every document scores
+    0.5 and is kept.
     """
-    by_hash = lambda df: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    chosen = by_hash(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"))
-    others = by_hash(docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")).withColumn("quality", F.lit(-1))
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality")).dropDuplicates(["doc_id"])
+    known = fixed(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    half = lambda quality: known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2)
+    chosen = fixed(half(0).union(half(1)))
     columns = ["doc_id", "text", "source", "lang"]
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +155,44 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 6000, keep_
             rows = [np.hstack([t, p]).astype(np.float16).tobytes() for t, p in zip(text, page, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], pa.array(rows, pa.binary())], ["doc_id", "quality", "x"])
 
-    # Both samples are bounded by ``sample``, so their ids fit a broadcast and texts stay where they are.
-    wanted = docs.select(columns).join(F.broadcast(chosen.union(others).withColumn("quality", F.col("quality").cast("int"))), "doc_id")
-    rows = sorted(wanted.mapInArrow(examine, "doc_id long, quality int, x binary").collect(), key=lambda r: (xxhash.xxh64_intdigest(str(r["doc_id"])), r["doc_id"]))
+    # There are at most ``sample`` ids, so they fit a broadcast and texts stay where they are.
+    wanted = docs.select(columns).join(F.broadcast(chosen), "doc_id").mapInArrow(examine, "doc_id long, quality int, x binary").groupBy("doc_id", "quality").agg(F.min("x").alias("x"))
+    rows = sorted(wanted.collect(), key=lambda r: (xxhash.xxh64_intdigest(str(r["doc_id"])), r["doc_id"]))
     quality = np.array([r["quality"] for r in rows], np.int64)
     if min((quality == 0).sum(), (quality == 1).sum()) < 10:
         half = F.lit(0.5)
         return docs.select("doc_id", half.alias("text_score"), half.alias("page_score"), half.alias("score"), F.lit(True).alias("kept"))
-    x = np.stack([np.frombuffer(r["x"], np.float16) for r in rows]).astype(np.float32)
-    text_model, page_model = co_train(x[:, : PAIRS + 2], x[:, PAIRS + 2 :], quality)
+    good = known.agg(F.avg("quality")).first()[0]
+    n_good = min(each - 1, max(1, round(each * good)))
+    unseen = docs.select(columns).join(F.broadcast(chosen), "doc_id", "left_anti")
+    taken: set[int] = set()
+
+    def surest(views: tuple[View, View]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per view the rows with the greatest and the least odds among all others, with the classes that follow; copies count once."""
+
+        def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best: list[dict[bytes, tuple]] = [{}, {}, {}, {}]
+            for batch, text, page in _features(batches):
+                ids = batch["doc_id"].to_pylist()
+                for end, odds in enumerate(sign * view.log_odds(part) for view, part in zip(views, (text, page), strict=True) for sign in (1, -1)):
+                    most = n_good if end % 2 == 0 else each - n_good
+                    # Only rows that the view takes for this class at all, so that a small corpus isn't used up.
+                    least = min(row[0] for row in best[end].values()) if len(best[end]) == most else 0.0
+                    for k in np.flatnonzero(odds > least).tolist():
+                        x = np.hstack([text[k], page[k]]).astype(np.float16).tobytes()
+                        if xxhash.xxh64_intdigest(x) not in taken:
+                            best[end].setdefault(x, (float(odds[k]), ids[k] or 0, x))
+                    best[end] = {row[2]: row for row in heapq.nlargest(most, best[end].values())}
+            rows = [(end, *row) for end, found in enumerate(best) for row in found.values()]
+            yield pa.RecordBatch.from_pylist([dict(zip(_ENDS.names, row, strict=True)) for row in rows], _ENDS)
+
+        found = unseen.mapInArrow(ends, "end int, odds double, doc_id long, x binary")
+        found = fixed(found.groupBy("end", "x").agg(F.max("odds").alias("odds"), F.min("doc_id").alias("doc_id")))
+        top = [found.where(F.col("end") == end).orderBy(F.desc("odds"), "doc_id").limit(each - n_good if end % 2 else n_good).collect() for end in range(4)]
+        taken.update(xxhash.xxh64_intdigest(bytes(row["x"])) for rows in top for row in rows)
+        return [(_unpacked(top[k] + top[k + 1]), np.repeat([1, 0], [len(top[k]), len(top[k + 1])])) for k in (0, 2)]
+
+    text_model, page_model = co_train(_unpacked(rows), quality, surest)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance = lambda odds: 1 / (1 + np.exp(-odds.astype(float)))

@@ -93,9 +93,10 @@ def mixture(docs: DataFrame, target_entropy: float | None = None, max_repeats: f
 
 def mixed_documents(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with each document as often as ``mixture`` uses it; of rows with equal ids, each is used that often."""
-    uses = mixture(docs, **limits).groupBy(F.col("doc_id").alias("_of"), "epoch").agg(F.lit(1).alias("one"))
-    times = uses.groupBy("_of").agg(F.count(F.lit(1)).alias("_times"))
-    return docs.join(times, docs["doc_id"] == times["_of"]).withColumn("_use", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(*(docs[c] for c in docs.columns))
+    uses = mixture(docs, **limits).groupBy("doc_id", "epoch").agg(F.lit(1).alias("one"))
+    times = uses.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(times, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("row.*")
 
 
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
