@@ -311,3 +311,40 @@ def test_mixed_documents_keep_columns_of_any_name(spark):
     docs = spark.createDataFrame([(i, "w " * 50, "big" if i % 10 else "small", i, i) for i in range(200)], "doc_id long, text string, source string, times long, col long")
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.select("times").distinct().count() == 200 and mixed.count() > 200
+
+
+def test_personal_data_spans_match_plain_patterns(spark):
+    import re
+
+    def luhn(digits):
+        return sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(map(int, digits[::-1]))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    # Numbers and addresses are made up for this test.
+    rng = random.Random(1)
+    parts = ["4111 1111 1111 1111", "4111111111111111", "0", "12-", " ", "-", "--", "  ", "é😀", "a@b.co", "@", ".", "10.0.0.1", "300.1.1.1", "+1 (415) 555-0100", "+", "x", "5500-0000-0000-0004", "000000000000000"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(1500)] + ["u@v.org " * 1201 + "4111111111111111", *_texts()]
+    for row in spark.createDataFrame(list(enumerate(texts)), "i long, text string").select("i", sanitise.protected_spans(F.col("text")).alias("s")).collect():
+        text = texts[row.i] or ""
+        expected = sorted((m.start(), k, m.end(), m[0]) for k, (pattern, holds) in enumerate(rules.values()) for m in re.finditer(pattern, text) if holds(m[0]))
+        assert [tuple(s) for s in row.s] == expected
+
+
+def test_many_numbers_take_time_in_proportion(spark):
+    import time
+
+    def seconds(n):
+        docs = spark.createDataFrame([(" a@b.co 1.2.3.4 12 34, " * n,)], "text string").cache()
+        docs.count()
+        start = time.monotonic()
+        docs.select(F.size(sanitise.protected_spans(F.col("text"))).alias("n")).agg(F.sum("n")).collect()
+        return time.monotonic() - start
+
+    seconds(5_000)
+    assert seconds(40_000) < 4 * seconds(20_000) + 2

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from versadoc.llm.common import WORD_GAP, fixed
+from versadoc.llm.common import WORD_GAP, fixed, stored
 from versadoc.sources.tables import read_table
 
 #: Tokens that a block of documents holds on average; blocks are what a pass permutes.
@@ -73,7 +73,8 @@ def mixture(docs: DataFrame, target_entropy: float | None = None, max_repeats: f
         F.ceil(F.col("total") / BLOCK_TOKENS).alias("n_blocks"),
         "total",
     )
-    placed = rows.join(plan, "source").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest("n_blocks", F.lit(1))))
+    # Stored, so that Spark knows how few sources there are and leaves the documents of a large one where they are.
+    placed = rows.join(stored(plan), "source").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest("n_blocks", F.lit(1))))
     placed = placed.withColumn("full", F.floor(F.col("passes") + 1e-9)).withColumn("quota", (F.col("passes") - F.col("full")) * F.col("total"))
     order = lambda epoch: F.xxhash64("source", "block", epoch, F.lit(seed))
 

@@ -21,15 +21,17 @@ from versadoc.sources.tables import read_table
 #: Kinds in the order that ties are sorted; ``term`` is what the corpus statistics add.
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Possessive quantifiers and look-behinds only save time on long runs; they match what plain greedy patterns match.
+#: A card number is a whole run of digits, so runs of other lengths aren't matched at all.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A cheap test that a text may hold a kind at all.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 TERM = r"\p{L}{3,}+"
+RUN = 200
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -38,31 +40,32 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _found(text: Column, pattern: str, kind: int) -> Column:
-    """Every match of ``pattern`` with its place in code points, from the texts between matches."""
-
-    def place(gaps: Column) -> Column:
-        def at(values: Column) -> Column:
-            step = lambda done, pair: F.struct(
-                (done["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("at"),
-                F.concat(
-                    done["spans"],
-                    F.array(
-                        F.struct(
-                            (done["at"] + F.length(pair["gap"])).alias("start"),
-                            F.lit(kind).alias("kind"),
-                            (done["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("end"),
-                            pair["value"].alias("value"),
-                        )
-                    ),
-                ).cast(SPANS).alias("spans"),
-            )
-            pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-            return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda done: done["spans"])
-
-        return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), at)
-
-    return _let(F.split(text, pattern, -1), place)
+def _found(text: Column, pattern: str | Column, kind: int) -> Column:
+    """Every match of ``pattern`` with its place in code points, from the texts between matches.
+
+    Matches are taken in runs, as adding one to an array copies the array.
+    """
+    none = F.array().cast(SPANS)
+    length = lambda pair: F.length(pair["gap"]) + F.length(pair["value"])
+
+    def add(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.length(pair["gap"])
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (done["at"] + length(pair)).alias("end"), pair["value"].alias("value"))
+        return F.struct((done["at"] + length(pair)).alias("at"), F.concat(done["spans"], F.array(span)).cast(SPANS).alias("spans"))
+
+    def add_run(done: Column, run: Column) -> Column:
+        spans = F.aggregate(run, F.struct(done["at"].alias("at"), none.alias("spans")), add, lambda found: found["spans"])
+        after = F.aggregate(run, done["at"], lambda at, pair: at + length(pair))
+        return F.struct(after.alias("at"), F.concat(done["runs"], F.array(spans)).cast(f"array<{SPANS}>").alias("runs"))
+
+    def in_runs(pairs: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / RUN).cast("int")), lambda k: F.slice(pairs, k * RUN + 1, RUN))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+        return F.when(F.size(pairs) > 0, F.flatten(F.aggregate(runs, start, add_run, lambda done: done["runs"]))).otherwise(none)
+
+    pair = lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))
+    between = lambda values: F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values, pair)
+    return _let(_let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), between), in_runs)
 
 
 def _luhn(digits: Column) -> Column:
