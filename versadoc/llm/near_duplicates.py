@@ -123,16 +123,16 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, needed: DataFrame, words_each: int) -> DataFrame:
-    """The shingle sets of the ``needed`` documents (doc_id, copy) as packed hashes, by their digest ``same``."""
+    """The shingle sets of the ``needed`` documents (doc_id, copy) as packed hashes, by their ``node``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_hashes()
         for batch in batches:
-            sets = [shingle_set(text, memo, words_each) for text in utf8(batch["text"])]
-            yield pa.RecordBatch.from_arrays([pa.array(map(_digest, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["same", "shingles"])
+            packed = [shingle_set(text, memo, words_each).tobytes() for text in utf8(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(packed, pa.binary())], ["node", "shingles"])
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("copy"))
-    return texts.join(needed, ["doc_id", "copy"], "left_semi").mapInArrow(pack, "same binary, shingles binary")
+    return texts.join(needed, ["doc_id", "copy"]).select("node", "text").mapInArrow(pack, "node binary, shingles binary")
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -155,42 +155,45 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     signed = fixed(_signed(docs, words_each))
     example = F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "copy")).alias("example")
     classes = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"), example, F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
-    banded = classes.select("same", "n", F.explode("bands").alias("band"))
-    leads = banded.groupBy("band").agg(F.min("same").alias("lead"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    # Sets are named by their smallest doc_id first: an original, often older than its copies, is then what others are compared with.
+    named = F.concat(F.unhex(F.lpad(F.hex("example.doc_id"), 16, "0")), F.substring("same", 1, 8))
+    classes = classes.withColumn("node", named)
+    banded = classes.select("node", "n", F.explode("bands").alias("band"))
+    leads = banded.groupBy("band").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = fixed(banded.join(leads.select("band", "lead"), "band"))
     fits = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
-    examples = classes.join(shared.select("same").distinct(), "same", "left_semi").select("example.doc_id", "example.copy")
-    sets = fixed(_sets(docs, examples, words_each).dropDuplicates(["same"]))
-    first = fixed(_links(shared.where("same <> lead").select(F.col("lead").alias("a"), F.col("same").alias("b")).distinct(), sets, percent))
+    examples = classes.join(shared.select("node").distinct(), "node", "left_semi").select("node", "example.doc_id", "example.copy")
+    sets = fixed(_sets(docs, examples, words_each).dropDuplicates(["node"]))
+    first = fixed(_links(shared.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), sets, percent))
     linked = first.where("linked").select("a", "b")
 
     together = components(linked)
     placed = (
-        shared.join(first.select(F.col("a").alias("lead"), F.col("b").alias("same"), "near"), ["lead", "same"])
-        .join(together.toDF("same", "own"), "same", "left")
+        shared.join(first.select(F.col("a").alias("lead"), F.col("b").alias("node"), "near"), ["lead", "node"])
+        .join(together.toDF("node", "own"), "node", "left")
         .join(together.toDF("lead", "main"), "lead", "left")
-        .select("band", "same", "n", "near", F.coalesce("own", "same").alias("own"), F.coalesce("main", "lead").alias("main"))
+        .select("band", "node", "n", "near", F.coalesce("own", "node").alias("own"), F.coalesce("main", "lead").alias("main"))
     )
     placed = fixed(placed)
     open_bands = placed.where("own <> main").select("band").distinct()
-    signed_rows = placed.join(open_bands, "band", "left_semi").join(classes.select("same", "marks", "bands"), "same")
+    signed_rows = placed.join(open_bands, "band", "left_semi").join(classes.select("node", "marks", "bands"), "node")
     apart, others = signed_rows.where("own <> main").alias("x"), signed_rows.alias("y")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     rest = apart.join(
         others,
         (x("band") == y("band"))
         & (x("own") != y("own"))
-        & ((y("own") == y("main")) | (x("same") < y("same")))
+        & ((y("own") == y("main")) | (x("node") < y("node")))
         & fits(x("n"), y("n"))
         & (F.abs(x("near") - y("near")) <= 1 - percent / 100 + 1e-9)
         & (_agreeing(x("marks"), y("marks")) >= _least_agreeing(percent / 100))
         # A pair that shares several bands is taken from the smallest of them only.
         & (F.array_min(F.array_intersect(x("bands"), y("bands"))) == x("band")),
-    ).select(F.least(x("same"), y("same")).alias("a"), F.greatest(x("same"), y("same")).alias("b"))
+    ).select(F.least(x("node"), y("node")).alias("a"), F.greatest(x("node"), y("node")).alias("b"))
     second = _links(rest.distinct(), sets, percent).where("linked").select("a", "b")
 
-    members = fixed(components(linked.union(second)).toDF("same", "group").join(classes.select("same", "first_id"), "same"))
+    members = fixed(components(linked.union(second)).toDF("node", "group").join(classes.select("node", "same", "first_id"), "node"))
     groups = members.join(members.groupBy("group").agg(F.min("first_id").alias("smallest")), "group").select("same", "smallest")
     named = classes.select("same", "first_id").join(groups, "same", "left").select("same", F.coalesce("smallest", "first_id").alias("component"))
     found = signed.select("doc_id", "copy", "n_shingles", "same").join(named, "same", "left")
