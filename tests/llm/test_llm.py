@@ -107,6 +107,18 @@ def test_repeated_passages(docs):
     assert found == expected and sum(r[1] for r in expected.values()) > 100
 
 
+def test_repeated_passages_under_repeated_ids_and_in_many_documents(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage, other, own = prose(60), prose(55), prose(90)
+    # One passage in 40 documents, each with words of its own around it; then two texts and a repeated row under one id.
+    rows = [(i, f"{prose(rng.randint(1, 40))} {passage} {prose(30)}") for i in range(40)] + [(50, other), (60, f"{prose(9)} {other}"), (60, own), (60, own), (60, None)]
+    found = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == sorted(
+        (i, len(_words(text)), 60 if 0 < i < 40 else 55 if len(_words(text)) == 64 else 0) for i, text in rows
+    )
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizers_library(name):
     from tokenizers import Tokenizer

@@ -67,11 +67,12 @@ def _paths(docs: DataFrame) -> DataFrame:
                     column.append(value)
             kinds = [pa.int64(), pa.string(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 2]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", "n_words", "all_sha256", "anchor", "path", "start", "windows"]
+                [batch["doc_id"], batch["text_hash"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                ["doc_id", "text_hash", "n_words", "all_sha256", "anchor", "path", "start", "windows"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        trace, "doc_id long, n_words long, all_sha256 string, anchor array<long>, path array<long>, start array<int>, windows array<int>"
+    return docs.mapInArrow(
+        trace, "doc_id long, text_hash long, n_words long, all_sha256 string, anchor array<long>, path array<long>, start array<int>, windows array<int>"
     )
 
 
@@ -81,10 +82,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A word goes if a window of 50 consecutive words that covers it also starts
     in a document with a smaller ``doc_id``.  ``kept`` is null where nothing
     was removed.  Words are separated by ASCII white space; a null text has
-    none.  Rows with equal ids count as one document's texts.
+    none.  Rows with equal ids are judged one by one and take nothing from each
+    other.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    row = ["doc_id", "text_hash"]
     traced = fixed(_paths(docs))
-    steps = traced.select("doc_id", F.inline(F.arrays_zip("anchor", "path", "start", "windows")))
+    steps = traced.select(*row, F.inline(F.arrays_zip("anchor", "path", "start", "windows")))
     # Most anchors stand in one document only and are left behind after this one aggregation.
     anchors = steps.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("path") < F.max("path")).alias("branches"))
     # Fixed, so that the joins below have shuffles of their own and Spark can split a passage that many documents share.
@@ -93,13 +97,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     branching = near.where("branches").drop("first")
     first = fixed(branching.groupBy("anchor", "path").agg(F.min("doc_id").alias("first")))
     state = near.where("not branches").unionByName(branching.join(first, ["anchor", "path"]))
-    per_doc = state.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", (F.col("first") < F.col("doc_id")).alias("known"), "anchor")).alias("steps"))
-    touched = stored(docs.select("doc_id", "text").join(per_doc, "doc_id"))
+    per_doc = state.groupBy(row).agg(F.collect_set(F.struct("start", "windows", (F.col("first") < F.col("doc_id")).alias("known"), "anchor")).alias("steps"))
+    touched = stored(docs.join(per_doc, row))
 
     def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_hashes()
         for batch in batches:
-            for doc_id, text, cell in zip(batch["doc_id"], utf8(batch["text"]), batch["steps"], strict=True):
+            for doc_id, text_hash, text, cell in zip(batch["doc_id"], batch["text_hash"], utf8(batch["text"]), batch["steps"], strict=True):
                 todo = [s for s in cell.as_py() if not s["known"]]
                 spans = Spans(hashed(text.split(), memo)) if todo else None
                 at = [np.arange(s["start"], s["start"] + s["windows"]) for s in todo]
@@ -107,13 +111,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     at, anchor = np.concatenate(at), np.repeat([s["anchor"] for s in todo], [len(a) for a in at])
                     at, anchor = at[inside := at + WINDOW < len(spans._sums)], anchor[inside]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), doc_id.as_py())), pa.array(at.astype(np.int32)), pa.array(anchor), pa.array(spans.hash(at, WINDOW).view(np.int64))], ["doc_id", "at", "anchor", "window"]
+                        [pa.array(np.full(len(at), doc_id.as_py())), pa.array(np.full(len(at), text_hash.as_py())), pa.array(at.astype(np.int32)), pa.array(anchor), pa.array(spans.hash(at, WINDOW).view(np.int64))],
+                        ["doc_id", "text_hash", "at", "anchor", "window"],
                     )
 
-    windows = touched.mapInArrow(open_windows, "doc_id long, at int, anchor long, window long")
-    # Only the first document of each path asks, so even a passage that thousands share has few rows here.
-    earliest = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
-    found = windows.withColumn("first", earliest).where("first < doc_id").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("at").alias("also"))
+    # Fixed and joined, not ranked in a window: a passage may stand in any number of documents, each in surroundings of its own.
+    windows = fixed(touched.mapInArrow(open_windows, "doc_id long, text_hash long, at int, anchor long, window long"))
+    earliest = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    found = windows.join(earliest, ["anchor", "window"]).where("first < doc_id").groupBy(row).agg(F.collect_set("at").alias("also"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,9 +137,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True))], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    changed = touched.join(found, F.col("doc_id") == F.col("of"), "left").drop("of")
+    changed = touched.join(found, row, "left")
     cleaned = changed.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string")
-    same = traced.join(per_doc.select("doc_id"), "doc_id", "left_anti").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("all_sha256").alias("kept_sha256"), F.lit(None).cast("string").alias("kept"))
+    same = traced.join(per_doc.select(row), row, "left_anti").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("all_sha256").alias("kept_sha256"), F.lit(None).cast("string").alias("kept"))
     return cleaned.union(same)
 
 
