@@ -5,10 +5,13 @@ feed, carriage return) and one leading byte-order mark, the text is exactly
 one JSON object or array, with no member name repeated within any object.
 
 Spark's ``try_parse_json`` rejects repeated names but accepts text after a
-complete value.  A body is therefore parsed as one member of a larger object:
-if the member after it is found too, nothing trails the body.  Only bodies that
+complete value.  A body is therefore parsed as the first element of an array:
+if the element after it is found too, nothing trails the body.  Only bodies that
 this rejects go to Python, which names the reason and has the last word, as
 Spark's parser has limits on numbers and nesting.
+
+Spark repeats an expression for every place that names it around a Python step.
+The conditions here name each parse once, or only for the few long bodies.
 """
 
 from __future__ import annotations
@@ -126,6 +129,8 @@ def _deep_reason(body: str) -> str:
 
 #: What :func:`parsed` keeps of a body that Spark's parser can't take: this many levels, and 30 digits of long numbers.
 _LEVELS = 200
+#: Bodies up to this length can't exceed the parser's limits of 1,000 digits and 1,000 levels.
+_ALWAYS_PARSED = 900
 
 
 def _short_number(text: str) -> str:
@@ -181,10 +186,14 @@ def reason_of(text: str | None) -> str:
     return _Checker().reason(text)
 
 
+#: Stands in for every body accepted on the JVM, so that no such body travels to Python.
+_ACCEPTED = "{}"
+
+
 @F.pandas_udf(T.StringType())
 def _reason_in_python(texts: pd.Series) -> pd.Series:
     checker = _Checker()
-    return pd.Series([checker.reason(t) for t in texts], index=texts.index, dtype=object)
+    return pd.Series(["ok" if t == _ACCEPTED else checker.reason(t) for t in texts], index=texts.index, dtype=object)
 
 
 def json_reason(text: Column | str) -> Column:
@@ -192,10 +201,9 @@ def json_reason(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     body = strip_padding(col)
     after = F.md5(body)
-    around = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit(',"'), after, F.lit('":0}')))
-    members = F.map_keys(F.try_variant_get(around, "$", "map<string,variant>"))
-    valid = F.coalesce(body.rlike(r"^[{\[]") & (F.size(members) == 2) & F.array_contains(members, after), F.lit(False))
-    return F.when(valid, "ok").otherwise(_reason_in_python(F.when(~valid, col)))
+    elements = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), after, F.lit('"]')))
+    valid = F.substring(body, 1, 1).isin("{", "[") & (F.try_variant_get(elements, "$[1]", "string") == after)
+    return _reason_in_python(F.when(valid, _ACCEPTED).otherwise(col))
 
 
 def _walk(value, prefix: str, found: set) -> None:
@@ -275,7 +283,7 @@ def parsed(text: Column | str) -> Column:
     """
     body = strip_padding(text)
     value = F.try_parse_json(body)
-    refused = F.when(value.isNull() & body.rlike(r"^[{\[]"), body)
+    refused = F.when((F.length(body) > _ALWAYS_PARSED) & body.rlike(r"^[{\[]") & value.isNull(), body)
     return F.coalesce(value, F.try_parse_json(_within_limits(refused)))
 
 
