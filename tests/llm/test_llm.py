@@ -130,6 +130,14 @@ def test_encoder_equals_the_tokenizers_library(name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_line_breaks_make_no_new_pieces_of_known_words():
+    own = TextEncoder(tokenizer_file("word_bpe_49k.json"))
+    own.encode("a red fox ran\nfar and ran\nhome")
+    known = len(own._later)
+    own.encode("a fox\nfar red\nhome and ran\nfar")
+    assert len(own._later) == known
+
+
 def test_token_file_round_trip(spark, docs, tmp_path):
     path, own = tokenizer_file("word_bpe_49k.json"), TextEncoder(tokenizer_file("word_bpe_49k.json"))
     token_files.write_token_file(docs, str(tmp_path / "ids"), path, end_id=2)

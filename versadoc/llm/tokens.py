@@ -43,7 +43,8 @@ class TextEncoder:
         self._as_seen = str.maketrans({c: seen_by_model(c) for c in letters})
         self._start = seen_by_model(" a").removesuffix(seen_by_model("a"))
         self._model = self._tokenizer.model
-        self._letters = Memo(self._letter_run, 250_000)
+        self._packed = [i.to_bytes(4, "little") for i in range(1 + max(self._tokenizer.get_vocab().values()))]
+        self._letters = Memo(self._letter_run, 700_000)
         self._opening = Memo(self._opening_run, 100_000) if self._start else self._letters
         self._line_break = self._pack("\n")
         self._marks = Memo(lambda marks: self._pack(marks) if marks else b"", 50_000)
@@ -51,14 +52,15 @@ class TextEncoder:
 
     def _pack(self, text: str) -> bytes:
         ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return b"".join([self._packed[i] for i in ids])
 
     def _letter_run(self, letters: str) -> bytes:
-        found = self._model.tokenize(self._start + letters.translate(self._as_seen))
-        return b"".join([t.id.to_bytes(4, "little") for t in found])
+        packed = self._packed
+        return b"".join([packed[t.id] for t in self._model.tokenize(self._start + letters.translate(self._as_seen))])
 
     def _opening_run(self, letters: str) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(letters.translate(self._as_seen))])
+        packed = self._packed
+        return b"".join([packed[t.id] for t in self._model.tokenize(letters.translate(self._as_seen))])
 
     def _line(self, line: str) -> bytes:
         """The ids of text that follows a line break."""
@@ -66,7 +68,11 @@ class TextEncoder:
         return self._opening[word[1]] + self._marks[word[2]] if word else self._pack(line)
 
     def _piece(self, piece: str) -> bytes | None:
-        """The ids of a space and ``piece``, or None where they depend on the neighbours."""
+        """The ids of a space and ``piece`` (of ``piece`` alone, if it starts with a line break), or None where they depend on the neighbours."""
+        if piece.isascii() and piece.isalpha():
+            return self._letters[piece]
+        if piece.startswith("\n"):
+            return self._line_break + self._line(piece[1:]) if _CLOSED.fullmatch(piece, 1) else None
         if word := _WORD.fullmatch(piece):
             return self._letters[word[1]] + self._marks[word[2]] if word[2] else self._letters[word[1]]
         if not _CLOSED.fullmatch(piece):
@@ -77,7 +83,8 @@ class TextEncoder:
         return self._pack(" " + piece)
 
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
+        # Line breaks open a piece of their own, so that the word before one is known from elsewhere.
+        first, *rest = text.replace("\n", " \n").split(" ")
         parts = list(map(self._later.__getitem__, rest))
         if None in parts or (rest and not _CLOSED.fullmatch(first)):
             first, *rest = _CUT.split(text)
